@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import plus_minutes
 from orderflow.operators import breaches as B
 from orderflow.operators import fulfilment as FU
+from orderflow.operators import fulfilment_table as FT
 from orderflow.operators import landing as L
 from orderflow.plans.model import DEFAULT_AS_OF, FulfilmentModel
 from orderflow.sources.tables import Tables
@@ -196,3 +197,17 @@ def order_sla_details(spark: SparkSession, root: str, order_types=None, pick_sta
                       start=None, end=None, n: int = 500) -> DataFrame:
     """The newest orders (500 by default) with their stage durations."""
     return B.order_sla_details(FulfilmentModel(spark, root).durations, order_types, pick_status, start, end, n)
+
+
+# fulfilment table ------------------------------------------------------------------------
+def fulfilment_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Picked active orders: type, workflow status, static ship limit and nine milestone times
+    from the latest events matching the header's order date."""
+    return FT.fulfilment_snapshot(FulfilmentModel(spark, root).fulfilment_core)
+
+
+def fulfilment_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The fulfilment metrics table: snapshot grain on arrival times, pick-breach flag and
+    the latest header offset and arrival."""
+    m = FulfilmentModel(spark, root)
+    return FT.fulfilment_metrics(m.fulfilment_core, m.t.order_headers)

@@ -261,3 +261,65 @@ ORDER_TIMELINE_SQL = ("WITH ev AS (SELECT *, " + _EVENT_TS + " AS event_ts FROM
                       "SELECT event_code, event_ts, event_user, kafka_offset FROM ev "
                       "WHERE order_id = (SELECT order_id FROM first_order) "
                       "ORDER BY event_ts NULLS LAST, kafka_offset")
+
+_FMT = "strftime({c}, '%Y-%m-%d %H:%M:%S')"
+
+CORE_CTES = MODEL_CTES + f""",
+picked AS (SELECT DISTINCT branch_id, order_id FROM pck WHERE company = 1 AND warehouse = branch_id),
+vbo AS (
+  SELECT branch_id, order_id, coalesce(bool_or(backorder_qty > 0), false) AS has_backorder
+  FROM lin WHERE record_status IS NOT NULL AND record_status NOT IN (0, 9)
+             AND exchange_flag IS NOT NULL AND exchange_flag NOT IN ('D', 'J')
+  GROUP BY branch_id, order_id),
+lev AS (
+  SELECT *, row_number() OVER (PARTITION BY branch_id, order_id, order_date, grp
+                               ORDER BY event_ts DESC, received_at DESC) AS rn
+  FROM (SELECT *, CASE WHEN event_code IN ('CRT', 'Q2O') THEN 'order' WHEN event_code = 'RLS' THEN 'pick_start'
+                       WHEN event_code = 'PCK' THEN 'pick_complete' WHEN event_code = 'OSC' THEN 'stage_start'
+                       WHEN event_code = 'SPK' THEN 'stage_complete' WHEN event_code IN ('SVC', 'SHV') THEN 'ship' END AS grp
+        FROM ev WHERE event_ts IS NOT NULL)
+  WHERE grp IS NOT NULL),
+core AS (
+  SELECT c.branch_id, c.order_id, c.base_order_type, b.has_backorder, r.pick_sla_minutes, r.stage_sla_minutes,
+         r.stage_complete_sla_minutes, r.pack_sla_minutes, r.ship_sla_minutes,
+         e1.event_ts AS order_ts, e1.received_at AS order_recv, e2.event_ts AS ps_ts, e2.received_at AS ps_recv,
+         e3.event_ts AS pc_ts, e3.received_at AS pc_recv, e4.event_ts AS ss_ts, e4.received_at AS ss_recv,
+         e5.event_ts AS sc_ts, e5.received_at AS sc_recv, e6.event_ts AS sh_ts, e6.received_at AS sh_recv
+  FROM cls c
+  JOIN picked p ON p.branch_id = c.branch_id AND p.order_id = c.order_id
+  JOIN vbo b ON b.branch_id = c.branch_id AND b.order_id = c.order_id
+  LEFT JOIN rul r ON r.order_type = c.base_order_type
+  LEFT JOIN lev e1 ON e1.branch_id = c.branch_id AND e1.order_id = c.order_id AND e1.grp = 'order' AND e1.rn = 1
+       AND e1.order_date = {_PACKED_DATE.format(p='c.order_date_packed')}
+  LEFT JOIN lev e2 ON e2.branch_id = c.branch_id AND e2.order_id = c.order_id AND e2.grp = 'pick_start' AND e2.rn = 1
+       AND e2.order_date = {_PACKED_DATE.format(p='c.order_date_packed')}
+  LEFT JOIN lev e3 ON e3.branch_id = c.branch_id AND e3.order_id = c.order_id AND e3.grp = 'pick_complete' AND e3.rn = 1
+       AND e3.order_date = {_PACKED_DATE.format(p='c.order_date_packed')}
+  LEFT JOIN lev e4 ON e4.branch_id = c.branch_id AND e4.order_id = c.order_id AND e4.grp = 'stage_start' AND e4.rn = 1
+       AND e4.order_date = {_PACKED_DATE.format(p='c.order_date_packed')}
+  LEFT JOIN lev e5 ON e5.branch_id = c.branch_id AND e5.order_id = c.order_id AND e5.grp = 'stage_complete' AND e5.rn = 1
+       AND e5.order_date = {_PACKED_DATE.format(p='c.order_date_packed')}
+  LEFT JOIN lev e6 ON e6.branch_id = c.branch_id AND e6.order_id = c.order_id AND e6.grp = 'ship' AND e6.rn = 1
+       AND e6.order_date = {_PACKED_DATE.format(p='c.order_date_packed')}),
+core2 AS (
+  SELECT *, CASE WHEN sh_ts IS NOT NULL THEN 'Ship' WHEN sc_ts IS NOT NULL THEN 'StageC' WHEN ss_ts IS NOT NULL THEN 'StageS'
+                 WHEN pc_ts IS NOT NULL THEN 'PickC' WHEN ps_ts IS NOT NULL THEN 'PickS' WHEN has_backorder THEN 'BO'
+                 ELSE ' ' END AS status
+  FROM core)"""
+
+FULFILMENT_SNAPSHOT_SQL = "WITH" + CORE_CTES + f"""
+SELECT branch_id, order_id, base_order_type AS order_type, status, ship_sla_minutes AS ship_sla,
+  {_FMT.format(c='order_ts')} AS order_dt, {_FMT.format(c='ps_ts')} AS pick_strt_dt, {_FMT.format(c='pc_ts')} AS pick_cmp_dt,
+  {_FMT.format(c='ss_ts')} AS stage_strt_dt, {_FMT.format(c='sc_ts')} AS stage_cmp_dt, {_FMT.format(c='sc_ts')} AS pack_strt_dt,
+  {_FMT.format(c='sc_ts')} AS pack_cmp_dt, {_FMT.format(c='sh_ts')} AS ship_dt, {_FMT.format(c='sh_ts')} AS invoice_dt
+FROM core2"""
+
+FULFILMENT_METRICS_SQL = "WITH" + CORE_CTES + """,
+arr AS (SELECT branch_id, order_id, max(kafka_offset) AS latest_offset, max(received_at) AS last_update
+        FROM order_headers GROUP BY branch_id, order_id)
+SELECT c.branch_id, c.order_id, c.base_order_type AS order_type, c.status, c.order_recv AS order_received_at,
+  c.ps_recv AS pick_start_received_at, c.pc_recv AS pick_complete_received_at, c.ss_recv AS stage_start_received_at,
+  c.sc_recv AS stage_complete_received_at, c.sh_recv AS ship_received_at,
+  coalesce(epoch_us(c.pc_recv) - epoch_us(c.ps_recv) > CAST(c.pick_sla_minutes AS BIGINT) * 60000000, false) AS pick_sla_breached,
+  a.latest_offset, a.last_update
+FROM core2 c LEFT JOIN arr a ON a.branch_id = c.branch_id AND a.order_id = c.order_id"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import breaches as B
 from orderflow.operators import fulfilment as FU
+from orderflow.operators import fulfilment_table as FT
 from orderflow.operators import landing as L
 from orderflow.session import use_job_conf
 from orderflow.sources.tables import Tables
@@ -86,3 +87,7 @@ class FulfilmentModel:
     @cached_property
     def static_limits(self) -> DataFrame:
         return FU.static_limits(self.classified, self.rules)
+
+    @cached_property
+    def fulfilment_core(self) -> DataFrame:
+        return FT.fulfilment_core(self.classified, self.lines, self.picks, self.events, self.static_limits)
