@@ -162,11 +162,21 @@ def order_lifecycle(orders: DataFrame, events: DataFrame) -> DataFrame:
 
     Orders without events stay, with null milestones.
     """
-    m = milestone_times(events)
-    j = orders.join(m, ORDER_KEYS, "left")
+    return lifecycle_from_milestones(orders, milestone_times(events))
+
+
+def lifecycle_from_milestones(orders: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Orders joined to per-order milestone rows (as made by ``milestone_times``)."""
+    j = orders.join(milestones, ORDER_KEYS, "left")
     return j.withColumn("created_ts", F.coalesce(F.col("created_ts"), F.col("any_event_ts"))).drop("any_event_ts")
 
 
+def fold_milestones(partials: DataFrame) -> DataFrame:
+    """Merge per-order milestone rows from several batches: each milestone is a minimum."""
+    names = [name for name, _ in MILESTONES] + ["any_event_ts"]
+    return partials.groupBy(*ORDER_KEYS).agg(*[F.min(c).alias(c) for c in names])
+
+
 def workflow_status(has_backorder: Column | None = None, prefix: str = "", names=None) -> Column:
     """Furthest workflow step reached: Ship, StageC, StageS, PickC, PickS, then BO, else ' '."""
     n = names or {"ship": "ship_ts", "stage_complete": "stage_complete_ts",

@@ -4,9 +4,10 @@ Message bodies are parsed once into Spark's VARIANT type (``try_parse_json``); f
 with ``try_variant_get``, so numbers and numeric strings are told apart only where it matters,
 and a malformed body simply yields nulls instead of failing the job.
 
-Landing follows "first message sets the row, later ones update chosen columns": per key one
-``min_by``/``max_by`` over (partition, offset) in a single grouped aggregation, which is
-order-independent and idempotent under replays.
+Landing follows "first message sets the row, later ones update chosen columns": per key a
+``min`` and a ``max`` of structs led by the message position (partition, offset), in one grouped
+aggregation. Min and max are associative and idempotent, so per-batch partials merge into the
+same table whatever the batch boundaries, and replays change nothing.
 """
 
 from __future__ import annotations
@@ -67,30 +68,45 @@ def _decodable(messages: DataFrame, topic: str) -> DataFrame:
     return m.filter(F.col("_ok") & field(TOPIC_ID_FIELD[topic]).isNotNull())
 
 
-def _pos() -> Column:
-    return F.struct(*[F.col(c) for c in ORDER_POS])
-
-
 def money(path: str) -> Column:
     """A JSON number or numeric string, rounded half-up to 2 places."""
     raw = field(path, "string")
     return F.when(raw.rlike(NUMERIC_TEXT), F.round(raw.try_cast("decimal(38,10)"), 2))
 
 
-def land_customers(messages: DataFrame) -> DataFrame:
-    """Customer table: the first message sets the row, the last one's name and email win."""
+def _first(*cols: str) -> Column:
+    """Struct led by the message position, so ``min`` picks the earliest message's values."""
+    return F.struct(*[F.col(c) for c in ORDER_POS], *[F.col(c) for c in cols])
+
+
+CUSTOMER_FIRSTS = ("phone", "street", "city", "state", "zip_code", "country", "created_at")
+
+
+def customer_partials(messages: DataFrame) -> DataFrame:
+    """Per customer in these messages: earliest message's row and latest name and email.
+
+    Partials of disjoint message sets merge with ``merge_customer_partials``; because the merge
+    is a min/max by message position it is associative and idempotent.
+    """
     m = _decodable(messages, "customers").select(
         field("customerId").alias("customer_id"), field("name").alias("name"), field("email").alias("email"),
         field("phone").alias("phone"), field("address.street").alias("street"),
         field("address.city").alias("city"), field("address.state").alias("state"),
         field("address.zipCode").alias("zip_code"), field("address.country").alias("country"),
         parse_iso_timestamp(field("createdAt")).alias("created_at"), *ORDER_POS)
-    firsts = ["phone", "street", "city", "state", "zip_code", "country", "created_at"]
-    agg = m.groupBy("customer_id").agg(
-        F.min_by(F.struct(*firsts), _pos()).alias("_first"),
-        F.max_by(F.struct("name", "email"), _pos()).alias("_last"))
+    return m.groupBy("customer_id").agg(F.min(_first(*CUSTOMER_FIRSTS)).alias("_first"),
+                                        F.max(_first("name", "email")).alias("_last"))
+
+
+def merge_customer_partials(partials: DataFrame) -> DataFrame:
+    agg = partials.groupBy("customer_id").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     return agg.select("customer_id", F.col("_last.name").alias("name"), F.col("_last.email").alias("email"),
-                      *[F.col(f"_first.{c}").alias(c) for c in firsts])
+                      *[F.col(f"_first.{c}").alias(c) for c in CUSTOMER_FIRSTS])
+
+
+def land_customers(messages: DataFrame) -> DataFrame:
+    """Customer table: the first message sets the row, the last one's name and email win."""
+    return merge_customer_partials(customer_partials(messages))
 
 
 def decodable_orders(messages: DataFrame) -> DataFrame:
@@ -99,30 +115,41 @@ def decodable_orders(messages: DataFrame) -> DataFrame:
     return m.filter(F.col("_order_date").isNotNull())
 
 
-def land_orders(messages: DataFrame) -> DataFrame:
-    """Order headers keyed by (order, order time): first message sets customer and total,
-    the last one sets the status."""
+def order_partials(messages: DataFrame) -> DataFrame:
     m = decodable_orders(messages).select(
         field("orderId").alias("order_id"), F.col("_order_date").alias("order_date"),
         field("customerId").alias("customer_id"), money("totalAmount").alias("total_amount"),
         field("status").alias("status"), *ORDER_POS)
-    agg = m.groupBy("order_id", "order_date").agg(
-        F.min_by(F.struct("customer_id", "total_amount"), _pos()).alias("_first"),
-        F.max_by(F.col("status"), _pos()).alias("status"))
+    return m.groupBy("order_id", "order_date").agg(F.min(_first("customer_id", "total_amount")).alias("_first"),
+                                                   F.max(_first("status")).alias("_last"))
+
+
+def merge_order_partials(partials: DataFrame) -> DataFrame:
+    agg = partials.groupBy("order_id", "order_date").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     return agg.select("order_id", F.col("_first.customer_id").alias("customer_id"),
                       F.col("_first.total_amount").cast("decimal(10,2)").alias("total_amount"),
-                      "status", "order_date")
+                      F.col("_last.status").alias("status"), "order_date")
+
+
+def land_orders(messages: DataFrame) -> DataFrame:
+    """Order headers keyed by (order, order time): first message sets customer and total,
+    the last one sets the status."""
+    return merge_order_partials(order_partials(messages))
 
 
 ITEM_TYPE = "array<struct<productId:string,productName:string,price:string,quantity:string>>"
 
 
-def explode_order_items(messages: DataFrame) -> DataFrame:
-    """Items of the first message of each order, one row per element, keyed by position."""
+def item_partials(messages: DataFrame) -> DataFrame:
+    """Per order: the items array of its earliest message in these messages."""
     m = decodable_orders(messages).select(field("orderId").alias("order_id"),
                                           field("items", ITEM_TYPE).alias("items"), *ORDER_POS)
-    first = m.groupBy("order_id").agg(F.min_by(F.col("items"), _pos()).alias("items"))
-    exploded = first.select("order_id", F.posexplode("items").alias("item_pos", "item"))
+    return m.groupBy("order_id").agg(F.min(_first("items")).alias("_first"))
+
+
+def merge_item_partials(partials: DataFrame) -> DataFrame:
+    first = partials.groupBy("order_id").agg(F.min("_first").alias("_first"))
+    exploded = first.select("order_id", F.posexplode("_first.items").alias("item_pos", "item"))
     price = F.col("item.price")
     qty = F.col("item.quantity")
     return exploded.select(
@@ -132,6 +159,11 @@ def explode_order_items(messages: DataFrame) -> DataFrame:
         qty.try_cast("int").alias("quantity"))
 
 
+def explode_order_items(messages: DataFrame) -> DataFrame:
+    """Items of the first message of each order, one row per element, keyed by position."""
+    return merge_item_partials(item_partials(messages))
+
+
 def order_totals_from_messages(messages: DataFrame) -> DataFrame:
     """Each decodable order message's item total next to its stated total."""
     m = decodable_orders(messages).select(
@@ -152,8 +184,10 @@ def order_totals_from_messages(messages: DataFrame) -> DataFrame:
         "matches", F.col("items_total") == F.col("stated_total"))
 
 
-def land_payments(messages: DataFrame) -> DataFrame:
-    """Payments keyed by (payment, time): first message sets the row, the last the status."""
+PAYMENT_FIRSTS = ("order_id", "customer_id", "payment_method", "card_type", "last_4_digits", "amount")
+
+
+def payment_partials(messages: DataFrame) -> DataFrame:
     m = _decodable(messages, "payments").withColumn("_tx", parse_iso_timestamp(field("transactionDate")))
     m = m.filter(F.col("_tx").isNotNull()).select(
         field("paymentId").alias("payment_id"), F.col("_tx").alias("transaction_date"),
@@ -161,16 +195,23 @@ def land_payments(messages: DataFrame) -> DataFrame:
         field("paymentMethod").alias("payment_method"), field("status").alias("status"),
         field("cardDetails.cardType").alias("card_type"), field("cardDetails.last4Digits").alias("last_4_digits"),
         money("amount").alias("amount"), *ORDER_POS)
-    firsts = ["order_id", "customer_id", "payment_method", "card_type", "last_4_digits", "amount"]
-    agg = m.groupBy("payment_id", "transaction_date").agg(
-        F.min_by(F.struct(*firsts), _pos()).alias("_first"),
-        F.max_by(F.col("status"), _pos()).alias("status"))
-    return agg.select("payment_id", F.col("_first.order_id").alias("order_id"),
-                      F.col("_first.customer_id").alias("customer_id"),
-                      F.col("_first.payment_method").alias("payment_method"), "status",
-                      F.col("_first.card_type").alias("card_type"),
-                      F.col("_first.last_4_digits").alias("last_4_digits"),
-                      F.col("_first.amount").cast("decimal(10,2)").alias("amount"), "transaction_date")
+    return m.groupBy("payment_id", "transaction_date").agg(F.min(_first(*PAYMENT_FIRSTS)).alias("_first"),
+                                                           F.max(_first("status")).alias("_last"))
+
+
+def merge_payment_partials(partials: DataFrame) -> DataFrame:
+    agg = (partials.groupBy("payment_id", "transaction_date")
+           .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
+    return agg.select("payment_id", *[F.col(f"_first.{c}").alias(c) for c in PAYMENT_FIRSTS[:5]],
+                      F.col("_last.status").alias("status"),
+                      F.col("_first.amount").cast("decimal(10,2)").alias("amount"), "transaction_date").select(
+        "payment_id", "order_id", "customer_id", "payment_method", "status", "card_type", "last_4_digits",
+        "amount", "transaction_date")
+
+
+def land_payments(messages: DataFrame) -> DataFrame:
+    """Payments keyed by (payment, time): first message sets the row, the last the status."""
+    return merge_payment_partials(payment_partials(messages))
 
 
 def decode_metrics(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

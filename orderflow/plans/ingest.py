@@ -111,3 +111,8 @@ def distinct_filter_values(spark: SparkSession, root: str) -> DataFrame:
         u = u.unionByName(p)
     return (u.filter(F.col("value").isNotNull()).distinct()
             .orderBy("field", "value"))
+
+
+def metric_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Metric messages whose time is missing or unusable, with their envelope."""
+    return M.decode_metrics(_t(spark, root).topic_messages)[1]

@@ -22,12 +22,15 @@ DEFAULT_AS_OF = "2026-04-01 00:00:00"
 
 
 class FulfilmentModel:
-    def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                 milestones: DataFrame | None = None):
+        """``milestones`` replaces the event log with per-order milestone rows kept by a stream."""
         use_job_conf(spark)
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root)
         self.as_of = as_of
+        self.milestones = milestones
 
     # landed current tables -------------------------------------------------------------
     @cached_property
@@ -66,6 +69,8 @@ class FulfilmentModel:
     @cached_property
     def lifecycle(self) -> DataFrame:
         orders = self.effective.withColumn("order_type", F.col("effective_order_type"))
+        if self.milestones is not None:
+            return FU.lifecycle_from_milestones(orders, self.milestones)
         return FU.order_lifecycle(orders, self.events)
 
     @cached_property
