@@ -5,8 +5,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from orderflow.session import build_session  # noqa: E402
-
 
 def data_root(sf: str) -> str:
     """Folder of one scale of the test tables; the parent folder comes from TEST_DATA_DIR."""
@@ -16,6 +14,8 @@ def data_root(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from orderflow.session import build_session
+
     ckpt = str(tmp_path_factory.mktemp("ckpt"))
     s = build_session(extra={"spark.checkpoint.dir": ckpt, "spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setCheckpointDir(ckpt)
