@@ -238,3 +238,9 @@ def order_item_details(orders: DataFrame, customers: DataFrame, items: DataFrame
     return (j.select("order_id", "order_date", "name", "item_pos", "product_name", "price", "quantity",
                      (F.col("price") * F.col("quantity")).cast("decimal(21,2)").alias("line_total"))
             .orderBy("item_pos"))
+
+
+def orders_over_time(orders: DataFrame, start=None, end=None) -> DataFrame:
+    """Order rows per exact order time in a closed range."""
+    return (orders.filter(in_closed_range(F.col("order_date"), start, end))
+            .groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")))

@@ -174,3 +174,8 @@ def daily_revenue_snapshots(spark: SparkSession, root: str, n: int = 30) -> Data
 def encode_revenue_messages(spark: SparkSession, root: str) -> DataFrame:
     """The revenue history as key/value JSON messages keyed by customer."""
     return R.encode_revenue_messages(cumulative_revenue(spark, root))
+
+
+def orders_over_time(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Order counts per exact order time, the shop dashboard's raw order series."""
+    return C.orders_over_time(_t(spark, root).shop_orders, start, end)

@@ -122,3 +122,4 @@ CUSTOMER_REVENUE_SERIES_SQL = REVENUE_CTE + "SELECT time, customer_id, total_rev
 LATEST_REVENUE_SQL = REVENUE_CTE + "SELECT time, customer_id, total_revenue FROM rev ORDER BY time DESC, customer_id LIMIT 100"
 DAILY_REVENUE_SNAPSHOTS_SQL = REVENUE_CTE + (f"SELECT {_day('time')} AS day, CAST(sum(total_revenue) AS DECIMAL(38,2)) AS snapshot_sum, "
                                              "count(*) AS snapshot_rows FROM rev GROUP BY ALL ORDER BY day DESC LIMIT 30")
+ORDERS_OVER_TIME_SQL = "SELECT order_date, count(*) AS order_count FROM shop_orders GROUP BY order_date"
