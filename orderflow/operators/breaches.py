@@ -107,7 +107,7 @@ def breach_trend(rollup: DataFrame, stage: str = "pick", scopes=None, order_type
         cond = cond & F.col("order_type").isin(*order_types)
     return (rollup.filter(cond)
             .select("bucket", "order_type", "breach_scope", "sla_status", "order_count")
-            .orderBy("bucket"))
+            .orderBy("bucket", "order_type", "breach_scope", "sla_status"))
 
 
 def breach_summary(report: DataFrame, scopes=(REALTIME, HISTORICAL), order_types=None) -> DataFrame:
@@ -175,7 +175,7 @@ def live_breach_table(evaluation: DataFrame, as_of, order_types=None) -> DataFra
                       (F.col("sla_minutes") - F.col("elapsed_minutes")).alias("time_remaining"),
                       pct.alias("sla_used_pct"))
     return out.orderBy(F.when(F.col("breach_status") == DELAYED, 0).otherwise(1),
-                       F.col("sla_used_pct").desc_nulls_last())
+                       F.col("sla_used_pct").desc_nulls_last(), "branch_id", "order_id", "stage_name")
 
 
 def order_sla_durations(evaluation: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def order_sla_trend(durations: DataFrame, order_types=None, pick_status=None, st
     return (_duration_filter(durations, order_types, pick_status, start, end)
             .select("order_time", "order_type", "branch_id", "order_id", "pick_status",
                     "stage_status", "ship_status")
-            .orderBy("order_time"))
+            .orderBy("order_time", "branch_id", "order_id"))
 
 
 def order_sla_details(durations: DataFrame, order_types=None, pick_status=None, start=None,

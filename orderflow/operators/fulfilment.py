@@ -138,8 +138,8 @@ def effective_order_types(classified: DataFrame, lines: DataFrame) -> DataFrame:
     bo = backorder_status(lines)
     j = classified.join(bo, ORDER_KEYS, "left")
     has = F.coalesce(F.col("has_backorder"), F.lit(False))
-    return j.withColumn("has_backorder", has).withColumn(
-        "effective_order_type", F.when(has, F.lit(BACKORDER_TYPE)).otherwise(F.col("base_order_type")))
+    return j.withColumns({"has_backorder": has,
+                          "effective_order_type": F.when(has, F.lit(BACKORDER_TYPE)).otherwise(F.col("base_order_type"))})
 
 
 def _code_in(codes) -> Column:
@@ -168,7 +168,9 @@ def order_lifecycle(orders: DataFrame, events: DataFrame) -> DataFrame:
 def lifecycle_from_milestones(orders: DataFrame, milestones: DataFrame) -> DataFrame:
     """Orders joined to per-order milestone rows (as made by ``milestone_times``)."""
     j = orders.join(milestones, ORDER_KEYS, "left")
-    return j.withColumn("created_ts", F.coalesce(F.col("created_ts"), F.col("any_event_ts"))).drop("any_event_ts")
+    cols = [F.coalesce(F.col("created_ts"), F.col("any_event_ts")).alias("created_ts") if c == "created_ts" else F.col(c)
+            for c in j.columns if c != "any_event_ts"]
+    return j.select(*cols)
 
 
 def fold_milestones(partials: DataFrame) -> DataFrame:
@@ -199,10 +201,8 @@ def apply_hour_rule(df: DataFrame, ts_col: str = "created_ts") -> DataFrame:
     rule = F.from_json(F.col("rules"), RULE_SCHEMA)
     before = utc_hour(F.col(ts_col)) < rule["order_time_before_hour"]
     chosen = F.when(before, rule["then"]).otherwise(rule["else"])
-    out = df
-    for key, col in RULE_KEYS:
-        out = out.withColumn(col, F.coalesce(F.when(F.col("rules").isNotNull(), chosen[key]), F.col(col)))
-    return out
+    return df.withColumns({col: F.coalesce(F.when(F.col("rules").isNotNull(), chosen[key]), F.col(col))
+                           for key, col in RULE_KEYS})
 
 
 def sla_evaluation(lifecycle: DataFrame, rules: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ status and the *latest* event of each milestone code whose order date matches th
 Events are reduced to one row per (branch, order, order date) before they meet the orders,
 so each order joins at most one event summary; lines and pick headers are reduced per order
 first as well. The same core feeds the formatted snapshot, the metrics table on arrival times,
-the incremental rebuild and the streaming refresh.
+and the incremental rebuild.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import decode_packed_date, format_utc, micros
+from orderflow.functions.times import MICROS_PER_MINUTE, decode_packed_date, format_utc, micros
 from orderflow.operators.fulfilment import (CREATED_CODES, LIMIT_COLUMNS, ORDER_KEYS, PICK_COMPLETE_CODES,
                                             PICK_START_CODES, SHIPPED_CODES, STAGE_COMPLETE_CODES,
-                                            STAGE_START_CODES, backorder_status, workflow_status)
-from orderflow.functions.times import MICROS_PER_MINUTE
+                                            STAGE_START_CODES, backorder_status, static_limits,
+                                            workflow_status)
 
 # Milestones of the fulfilment table, by code group.
 TABLE_MILESTONES = (
@@ -27,7 +27,8 @@ PICKING_COMPANY = 1
 
 
 def picked_orders(picks: DataFrame) -> DataFrame:
-    """Orders having a current pick header of company 1 in their own branch's warehouse."""
+    """Orders having a pick header of company 1 in their own branch's warehouse (current pick
+    headers or their change records give the same keys: company and warehouse are key parts)."""
     return (picks.filter((F.col("company") == PICKING_COMPANY) & (F.col("warehouse") == F.col("branch_id")))
             .select(*ORDER_KEYS).distinct())
 
@@ -41,17 +42,17 @@ def latest_event_summary(events: DataFrame) -> DataFrame:
     return ev.groupBy("branch_id", "order_id", "order_date").agg(*aggs)
 
 
-def fulfilment_core(classified: DataFrame, lines: DataFrame, picks: DataFrame, events: DataFrame,
-                    static_limits: DataFrame) -> DataFrame:
-    """Picked active orders with a valid line, their static limits, backorder flag and
-    latest-event structs ``_order``, ``_pick_start`` ... ``_ship``."""
+def fulfilment_core(classified: DataFrame, lines: DataFrame, picking: DataFrame, events: DataFrame,
+                    rules: DataFrame) -> DataFrame:
+    """Picked active orders with a valid line, the stored limits of their base type, backorder
+    flag and latest-event structs ``_order``, ``_pick_start`` ... ``_ship``. ``picking`` holds
+    the keys of orders with a picking pick header (``picked_orders``); ``rules`` is the current
+    limits lookup."""
     bo = backorder_status(lines, keep_null_exchange=False).select(*ORDER_KEYS, "has_backorder")
-    orders = (classified.join(picked_orders(picks), ORDER_KEYS, "left_semi")
-              .join(bo, ORDER_KEYS, "inner")
+    orders = (static_limits(classified.join(picking, ORDER_KEYS, "left_semi").join(bo, ORDER_KEYS, "inner"), rules)
               .withColumn("order_date", decode_packed_date("order_date_packed")))
-    limits = static_limits.select(*ORDER_KEYS, *LIMIT_COLUMNS)
     summary = latest_event_summary(events)
-    j = orders.join(limits, ORDER_KEYS, "left").join(summary, [*ORDER_KEYS, "order_date"], "left")
+    j = orders.join(summary, [*ORDER_KEYS, "order_date"], "left")
     names = {"ship": "_ship", "stage_complete": "_stage_complete", "stage_start": "_stage_start",
              "pick_complete": "_pick_complete", "pick_start": "_pick_start"}
     return j.withColumn("status", workflow_status(F.col("has_backorder"), names=names))
@@ -89,24 +90,3 @@ def fulfilment_metrics(core: DataFrame, raw_headers: DataFrame) -> DataFrame:
         recv["stage_complete"].alias("stage_complete_received_at"), recv["ship"].alias("ship_received_at"),
         breached.alias("pick_sla_breached"))
     return out.join(header_arrivals(raw_headers), ORDER_KEYS, "left")
-
-
-def fulfilment_rows(core: DataFrame) -> DataFrame:
-    """Rows of the maintained fulfilment table: type, status BO or blank, first order time
-    and the five static limits."""
-    status = F.when(F.col("has_backorder"), F.lit("BO")).otherwise(F.lit(" "))
-    return core.select("branch_id", "order_id", F.col("base_order_type").alias("order_type"),
-                       status.alias("status"), format_utc(F.col("_order.ts")).alias("order_dt"),
-                       *LIMIT_COLUMNS)
-
-
-def merge_fulfilment_rows(target: DataFrame, changed_keys: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Replace the rows of changed orders by their recomputed rows (an order that no longer
-    qualifies disappears), keeping the order time an order received when it first appeared."""
-    keys = changed_keys.select(*ORDER_KEYS).distinct()
-    kept = target.select(*ORDER_KEYS, F.col("order_dt").alias("_first_dt"), F.lit(True).alias("_seen"))
-    refreshed = (recomputed.join(keys, ORDER_KEYS, "left_semi").join(kept, ORDER_KEYS, "left")
-                 .withColumn("order_dt", F.when(F.col("_seen"), F.col("_first_dt")).otherwise(F.col("order_dt")))
-                 .drop("_first_dt", "_seen"))
-    untouched = target.join(keys, ORDER_KEYS, "left_anti")
-    return untouched.unionByName(refreshed.select(*target.columns))

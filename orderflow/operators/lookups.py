@@ -1,0 +1,28 @@
+"""Joins against small lookup tables (routes, time-limit rules).
+
+A lookup is broadcast only after its row count has been checked against a bound; beyond the
+bound the join falls back to a shuffle join, where adaptive execution splits skewed partitions.
+Broadcasting matters here: the lookups are keyed by low-cardinality values (a handful of order
+types, a branch holding a tenth of all orders), so a shuffle join would send every order of
+one type or branch to a single task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound, in rows, for broadcasting a lookup table to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_lookup(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    ``bound`` is a frame known to have at least as many rows as ``dim`` -- typically the raw
+    table ``dim`` was reduced from -- whose count is cheaper to take (a plain Parquet scan
+    is counted from file footers). Without it ``dim`` itself is counted.
+    """
+    if (bound if bound is not None else dim).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

@@ -77,8 +77,11 @@ def stage_summary_and_details(graded: DataFrame, stage: str = "picked", order_ty
               .select(F.lit(DETAIL).alias("section"), "order_type", "sla_status", null_long.alias("row_count"),
                       "history_id", "order_id", "duration_minutes", "time_remaining"))
     both = summary.unionByName(detail)
+    # history_id (unique) ends the sort key so that range partitioning can split long runs of
+    # equal (type, grade, time remaining) rows; the order among such ties is free.
     return both.orderBy(F.when(F.col("section") == SUMMARY, 0).otherwise(1), F.col("order_type").asc_nulls_last(),
-                        severity_rank(F.col("sla_status")), F.col("time_remaining").asc_nulls_last())
+                        severity_rank(F.col("sla_status")), F.col("time_remaining").asc_nulls_last(),
+                        F.col("history_id").asc_nulls_first())
 
 
 def stage_drilldown(graded: DataFrame, stage: str = "picked", grade: str = "Delayed", order_types=None,

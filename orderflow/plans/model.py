@@ -15,11 +15,18 @@ from orderflow.operators import breaches as B
 from orderflow.operators import fulfilment as FU
 from orderflow.operators import fulfilment_table as FT
 from orderflow.operators import landing as L
+from orderflow.operators.lookups import checked_lookup
 from orderflow.session import use_job_conf
 from orderflow.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
 
+# Columns of the change records that the model reads (ordering columns included).
+HEADER_COLUMNS = ["branch_id", "order_id", "customer_no", "type_code", "record_status", "order_date_packed",
+                  "ship_method", "journal_seq", "kafka_offset", "received_at"]
+LINE_COLUMNS = ["branch_id", "order_id", "line_no", "record_status", "exchange_flag", "backorder_qty",
+                "journal_seq", "kafka_offset", "received_at"]
+
 
 class FulfilmentModel:
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -35,23 +42,38 @@ class FulfilmentModel:
     # landed current tables -------------------------------------------------------------
     @cached_property
     def headers(self) -> DataFrame:
-        return L.land_order_headers(self.t.order_headers)[0]
+        """Current headers, landed from only the columns the model reads."""
+        return L.land_order_headers(self.t.order_headers.select(*HEADER_COLUMNS))[0]
 
     @cached_property
     def lines(self) -> DataFrame:
-        return L.land_order_lines(self.t.order_lines)[0]
+        """Current lines. The records are hash-partitioned by order first, so landing (keyed by
+        order and line) and the per-order backorder aggregate share one shuffle."""
+        raw = self.t.order_lines.select(*LINE_COLUMNS).repartition(*FU.ORDER_KEYS)
+        return L.land_order_lines(raw)[0]
 
     @cached_property
-    def picks(self) -> DataFrame:
-        return L.land_pick_headers(self.t.pick_headers)[0]
+    def picking(self) -> DataFrame:
+        """Orders with a pick header of the picking company in their own branch's warehouse.
+
+        Company and warehouse are key parts of a pick header, so whether such a current header
+        exists does not depend on which record of it is the latest: the change records answer it
+        with one distinct, without landing them first.
+        """
+        return FT.picked_orders(self.t.pick_headers.filter(
+            F.col("branch_id").isNotNull() & F.col("order_id").isNotNull()))
 
     @cached_property
     def routes(self) -> DataFrame:
-        return L.load_routes(self.t.ship_routes)[0]
+        """Current route lookup, broadcast after a size check."""
+        raw = self.t.ship_routes
+        return checked_lookup(L.load_routes(raw)[0], bound=raw)
 
     @cached_property
     def rules(self) -> DataFrame:
-        return L.current_rules(self.t.sla_rules)
+        """Current limits per order type, broadcast after a size check."""
+        raw = self.t.sla_rules
+        return checked_lookup(L.current_rules(raw), bound=raw)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -95,4 +117,4 @@ class FulfilmentModel:
 
     @cached_property
     def fulfilment_core(self) -> DataFrame:
-        return FT.fulfilment_core(self.classified, self.lines, self.picks, self.events, self.static_limits)
+        return FT.fulfilment_core(self.classified, self.lines, self.picking, self.events, self.rules)

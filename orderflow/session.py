@@ -25,7 +25,10 @@ def build_session(master: str = "local[*]", app: str = "orderflow", shuffle_part
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               # Job plans are built from many column expressions; capturing the Python call site
+               # of each one (for error messages) costs several JVM round trips per expression.
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
     for k, v in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
