@@ -128,3 +128,21 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str],
 def delete_keys(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``target`` whose key is not among ``doomed`` keys."""
     return target.join(doomed.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def merge_columns(df: DataFrame, keys: Sequence[str], update_cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge records per key: the columns in ``update_cols`` take the values of the record with the
+    greatest ``order`` tuple, every other column keeps the values of the record with the least.
+
+    Both picks are a ``min``/``max`` over structs led by the ordering columns in one aggregation
+    with map-side partial aggregation, so the result does not depend on record order and a key
+    with many records ships one partial row per task. The ordering columns are not returned.
+    """
+    keep = [c for c in df.columns if c not in keys and c not in order and c not in update_cols]
+    first = F.struct(*[F.col(c) for c in (*order, *keep)])
+    last = F.struct(*[F.col(c) for c in (*order, *update_cols)])
+    agg = df.groupBy(*keys).agg(F.min(first).alias("_first"), F.max(last).alias("_last"))
+    cols = {c: F.col(c) for c in keys}
+    cols.update({c: F.col(f"_first.{c}") for c in keep})
+    cols.update({c: F.col(f"_last.{c}") for c in update_cols})
+    return agg.select(*[cols[c].alias(c) for c in df.columns if c not in order])

@@ -104,19 +104,33 @@ HISTORY_LAYOUT = (
 )
 
 
-def stage_history_from_milestones(evaluation: DataFrame, type_ids: DataFrame) -> DataFrame:
+# Four-stage layout: pick, stage, pack, and from the end of packing to shipping; here the
+# entry time is the start of the stage.
+FOUR_STAGE_LAYOUT = (
+    ("pick", "pick_start_ts", "pick_complete_ts", "pick_sla_minutes"),
+    ("stage", "stage_start_ts", "stage_complete_ts", "stage_complete_sla_minutes"),
+    ("pack", "stage_complete_ts", "stage_complete_ts", "pack_sla_minutes"),
+    ("ship", "stage_complete_ts", "ship_ts", "ship_sla_minutes"),
+)
+
+
+def stage_history_from_milestones(evaluation: DataFrame, type_ids: DataFrame, layout=HISTORY_LAYOUT,
+                                  entered_at_start: bool = False) -> DataFrame:
     """One history row per order and finished stage: whole seconds, target and ``sla_met``
-    (duration at or under target). ``type_ids`` maps order type names to ids."""
+    (duration at or under target). ``type_ids`` maps order type names to ids; ``layout`` lists
+    (stage, start, end, limit) and ``entered_at_start`` picks the stage start (else its end) as
+    the entry time."""
     rows = F.array(*[
         F.struct(F.lit(i).alias("stage_no"), F.lit(name).alias("stage"), F.col(end).alias("completed_ts"),
+                 F.col(start if entered_at_start else end).alias("entered_ts"),
                  F.floor(elapsed_micros(start, end) / 1_000_000).cast("bigint").alias("duration_seconds"),
                  F.col(limit).alias("sla_target_minutes"))
-        for i, (name, start, end, limit) in enumerate(HISTORY_LAYOUT)])
+        for i, (name, start, end, limit) in enumerate(layout)])
     flat = (evaluation.select("branch_id", "order_id", "order_type", F.inline(rows))
             .filter(F.col("duration_seconds").isNotNull()))
     flat = flat.join(type_ids, "order_type", "left")
     return flat.select(
         F.xxhash64("branch_id", "order_id", "stage_no").alias("history_id"), "order_id",
         F.col("order_id").alias("line_id"), "order_type_id", "order_type", "stage",
-        F.col("completed_ts").alias("entered_ts"), "completed_ts", "duration_seconds", "sla_target_minutes",
+        "entered_ts", "completed_ts", "duration_seconds", "sla_target_minutes",
         (F.col("duration_seconds") <= F.col("sla_target_minutes").cast("bigint") * 60).alias("sla_met"))
