@@ -323,3 +323,8 @@ SELECT c.branch_id, c.order_id, c.base_order_type AS order_type, c.status, c.ord
   coalesce(epoch_us(c.pc_recv) - epoch_us(c.ps_recv) > CAST(c.pick_sla_minutes AS BIGINT) * 60000000, false) AS pick_sla_breached,
   a.latest_offset, a.last_update
 FROM core2 c LEFT JOIN arr a ON a.branch_id = c.branch_id AND a.order_id = c.order_id"""
+
+ORDER_HEADER_DEAD_LETTERS_SQL = """SELECT *, CASE WHEN branch_id IS NULL THEN 'null branch_id' ELSE 'null order_id' END AS reason
+FROM order_headers WHERE branch_id IS NULL OR order_id IS NULL"""
+SHIP_ROUTE_BAD_ROWS_SQL = """SELECT count(*) AS bad_rows FROM ship_routes
+WHERE branch_id IS NULL OR nullif(trim(ship_method), '') IS NULL"""

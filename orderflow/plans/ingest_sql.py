@@ -98,7 +98,7 @@ WHERE f.rn_first = 1"""
 
 _TS = _s('timestamp')
 METRICS_CTE = f"""WITH raw AS (
-  SELECT kafka_partition, kafka_offset, trim({_TS}) AS ts_text, {_s('metric')} AS metric, {_s('value')} AS value_text,
+  SELECT topic, kafka_ts, msg_key, msg_value, kafka_partition, kafka_offset, trim({_TS}) AS ts_text, {_s('metric')} AS metric, {_s('value')} AS value_text,
          {_s('region')} AS region, {_s('instance')} AS instance
   FROM topic_messages WHERE topic = 'executive_metrics' AND {_VALID}),
 met AS (
@@ -109,12 +109,12 @@ met AS (
          WHEN regexp_matches(ts_text, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}') THEN try_cast(ts_text AS TIMESTAMPTZ)
          END AS time,
          metric, CASE WHEN regexp_matches(value_text, {_NUM}) THEN try_cast(value_text AS DOUBLE) END AS value,
-         region, instance, kafka_partition, kafka_offset
+         region, instance, kafka_partition, kafka_offset, topic, kafka_ts, msg_key, msg_value
   FROM raw),
 good AS (SELECT * FROM met WHERE time IS NOT NULL)
 """
 
-INGEST_METRICS_SQL = METRICS_CTE + "SELECT * FROM good"
+INGEST_METRICS_SQL = METRICS_CTE + "SELECT time, metric, value, region, instance, kafka_partition, kafka_offset FROM good"
 GAUGE_AVERAGE_SQL = METRICS_CTE + ("SELECT time, avg(value) AS avg_value, count(*) AS series_count FROM good "
                                    "WHERE metric = 'queue_depth' AND value IS NOT NULL GROUP BY time")
 COUNTER_RATE_SQL = METRICS_CTE + """, c AS (
@@ -170,3 +170,5 @@ DISTINCT_FILTER_VALUES_SQL = """SELECT DISTINCT field, value FROM (
   UNION ALL SELECT 'stage_order_type', order_type FROM stage_history
   UNION ALL SELECT 'stage', stage FROM stage_history) WHERE value IS NOT NULL
 ORDER BY field, value COLLATE "binary" """
+METRIC_DEAD_LETTERS_SQL = METRICS_CTE + """SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_key, msg_value,
+  'bad_time' AS reason FROM met WHERE time IS NULL"""
