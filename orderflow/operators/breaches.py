@@ -8,8 +8,6 @@ so even a bucket that holds a third of all orders ships one partial row per task
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -228,7 +226,3 @@ def order_sla_details(durations: DataFrame, order_types=None, pick_status=None,
             .limit(n)
             .select("order_time", "order_type", "branch_id", "order_id", "pick_minutes",
                     "stage_minutes", "ship_minutes", "cycle_minutes", "current_status"))
-
-
-def default_as_of() -> datetime:
-    return datetime(2026, 4, 1, 0, 0, 0)

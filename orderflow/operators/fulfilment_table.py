@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import MICROS_PER_MINUTE, decode_packed_date, format_utc, micros
-from orderflow.operators.fulfilment import (CREATED_CODES, LIMIT_COLUMNS, ORDER_KEYS, PICK_COMPLETE_CODES,
+from orderflow.operators.fulfilment import (CREATED_CODES, ORDER_KEYS, PICK_COMPLETE_CODES,
                                             PICK_START_CODES, SHIPPED_CODES, STAGE_COMPLETE_CODES,
                                             STAGE_START_CODES, backorder_status, static_limits,
                                             workflow_status)

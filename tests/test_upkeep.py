@@ -90,3 +90,15 @@ def test_partitioned_event_log(spark, odd, tmp_path):
     counts = maintenance.write_partitioned_events(spark, odd, out_dir=out)
     assert counts.agg(F.sum("row_count")).first()[0] == read_table(spark, odd, "order_events").count()
     assert any(d.startswith("event_day=") for d in os.listdir(out))
+
+
+def test_insert_if_absent_and_delete_keys(spark):
+    from orderflow.operators import landing as L
+    # made-up rows: key k with a null key value that must match nulls
+    target = spark.createDataFrame([("a", 1, "old"), (None, 2, "null-key")], "k string, pos int, v string")
+    rows = spark.createDataFrame([("a", 5, "dup"), ("b", 7, "late"), ("b", 3, "early"), (None, 9, "dup-null")],
+                                 "k string, pos int, v string")
+    merged = {(r.k, r.v) for r in L.insert_if_absent(target, rows, ["k"], ["pos"]).collect()}
+    assert merged == {("a", "old"), (None, "null-key"), ("b", "early")}
+    kept = L.delete_keys(rows, spark.createDataFrame([("b",)], "k string"), ["k"])
+    assert sorted(r.v for r in kept.collect()) == ["dup", "dup-null"]
