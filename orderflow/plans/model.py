@@ -30,14 +30,17 @@ LINE_COLUMNS = ["branch_id", "order_id", "line_no", "record_status", "exchange_f
 
 class FulfilmentModel:
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                 milestones: DataFrame | None = None):
-        """``milestones`` replaces the event log with per-order milestone rows kept by a stream."""
+                 milestones: DataFrame | None = None, orders: DataFrame | None = None):
+        """``milestones`` replaces the event log with per-order milestone rows kept by a stream;
+        ``orders`` replaces the classified, backorder-flagged orders (e.g. a persisted snapshot
+        reused across the micro-batches of a stream)."""
         use_job_conf(spark)
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root)
         self.as_of = as_of
         self.milestones = milestones
+        self.orders = orders
 
     # landed current tables -------------------------------------------------------------
     @cached_property
@@ -86,6 +89,8 @@ class FulfilmentModel:
 
     @cached_property
     def effective(self) -> DataFrame:
+        if self.orders is not None:
+            return self.orders
         return FU.effective_order_types(self.classified, self.lines)
 
     @cached_property
