@@ -4,8 +4,9 @@ Per-customer state (the running total in integer cents) lives in Spark's state s
 customer, and is checkpointed, so totals survive a restart. Every message emits the new total.
 Within a micro-batch a customer's messages are taken in (partition, offset) order; the pandas
 function only sorts and takes a cumulative sum, the grouping, shuffling and state handling are
-Spark's. Batch size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds how much of one
-hot customer a single task sees per batch.
+Spark's. One customer's messages of one micro-batch are held together to be ordered, so the
+batch size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``) bounds what a single task holds
+even for a customer with a third of all orders.
 """
 
 from __future__ import annotations
@@ -35,11 +36,14 @@ def order_amounts(messages: DataFrame) -> DataFrame:
 
 
 def _running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One customer's messages of one micro-batch (delivered in Arrow chunks): ordered by
+    (partition, offset) across all chunks, then added to the stored total."""
     total = int(state.get[0]) if state.exists else 0
-    for pdf in batches:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if len(pdf):
         pdf = pdf.sort_values(["kafka_partition", "kafka_offset"], kind="stable")
         running = pdf["cents"].cumsum() + total
-        total = int(running.iloc[-1]) if len(running) else total
+        total = int(running.iloc[-1])
         yield pd.DataFrame({"kafka_partition": pdf["kafka_partition"], "kafka_offset": pdf["kafka_offset"],
                             "customer_id": pdf["customer_id"], "total_cents": running})
     state.update((total,))

@@ -120,3 +120,16 @@ def test_revenue_history_is_stamped_after_start(spark, odd, tmp_path):
     rows = spark.read.parquet(hist).collect()
     assert len(rows) == spark.read.parquet(emitted).count()
     assert min(r.time for r in rows) >= started
+
+
+def test_running_revenue_orders_across_arrow_chunks(spark, odd, tmp_path):
+    src = str(tmp_path / "msgs")
+    split_by_partition(spark, odd, "topic_messages", src)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        out = SR.run_running_revenue(spark, spark.readStream.schema(TOPIC_MESSAGES).parquet(src),
+                                     str(tmp_path / "rev"), str(tmp_path / "ckpt"))
+        assert_same(out.select("kafka_partition", "kafka_offset", "customer_id", "total_revenue"), odd,
+                    stream_jobs_sql.RUNNING_REVENUE_STREAM_SQL)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
