@@ -32,12 +32,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     computed over all records of the key in the same aggregation.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c).alias(c) for c in (*order, *rest)])
-    agg = df.groupBy(*keys).agg(F.max(packed).alias("_win"), *extra_aggs)
+    packed = F.expr("max(struct(" + ", ".join(_q(c) for c in (*order, *rest)) + "))")
+    agg = df.groupBy(*keys).agg(packed.alias("_win"), *extra_aggs)
     extra_names = [c for c in agg.columns if c not in keys and c != "_win"]
-    return agg.select(*[F.col(c) for c in keys],
-                      *[F.col("_win")[c].alias(c) for c in (*order, *rest)],
-                      *extra_names).select(*df.columns, *extra_names)
+    unpacked = {c: _q(c) for c in keys}
+    unpacked.update({c: f"_win.{_q(c)} AS {_q(c)}" for c in (*order, *rest)})
+    return agg.selectExpr(*[unpacked[c] for c in df.columns], *[_q(c) for c in extra_names])
+
+
+def _q(name: str) -> str:
+    """A column name quoted for SQL expressions."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def upsert_latest(target: DataFrame, changes: DataFrame, keys: Sequence[str],
