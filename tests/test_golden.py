@@ -23,7 +23,7 @@ def _by_order(df, col="order_id"):
     return {r[col]: r for r in df.collect()}
 
 
-def test_reference_scenario_gives_one_historical_row(spark, tmp_path):
+def test_key_account_order_with_late_stages_gives_one_historical_row(spark, tmp_path):
     # one key-account order, no lines and no route; created at 09:00, before the 13:00 cutoff
     evs = [event(1, c, f"2026-03-10 {9 + m // 60:02d}:{m % 60:02d}:00", offset=i)
            for i, (c, m) in enumerate([("CRT", 0), ("RLS", 10), ("PCK", 15), ("OSC", 90), ("SPK", 150), ("SVC", 190)])]
