@@ -133,3 +133,17 @@ def test_running_revenue_orders_across_arrow_chunks(spark, odd, tmp_path):
                     stream_jobs_sql.RUNNING_REVENUE_STREAM_SQL)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_compacted_log_equals_folded_log(spark, odd, tmp_path):
+    from orderflow.operators.fulfilment import milestone_times, with_event_ts, fold_milestones
+    from orderflow.streaming.common import compact_log, read_log, write_batch
+    ev = with_event_ts(read_table(spark, odd, "order_events"))
+    log = str(tmp_path / "log")
+    for batch_id, part in enumerate([0, 1, 2]):
+        write_batch(milestone_times(ev.filter(F.col("kafka_partition") == part)), log, batch_id)
+    write_batch(milestone_times(ev.filter(F.col("kafka_partition") == 1)), log, 1)  # a re-run batch
+    compacted = compact_log(spark, log, SF.MILESTONE_SCHEMA, lambda d: fold_milestones(d.drop("batch_id")),
+                            str(tmp_path / "compact"))
+    assert _sorted(spark_rows(compacted)) == _sorted(spark_rows(fold_milestones(milestone_times(ev))))
+    assert read_log(spark, log, SF.MILESTONE_SCHEMA).select("batch_id").distinct().count() == 3
