@@ -151,3 +151,9 @@ def merge_columns(df: DataFrame, keys: Sequence[str], update_cols: Sequence[str]
     cols.update({c: F.col(f"_first.{c}") for c in keep})
     cols.update({c: F.col(f"_last.{c}") for c in update_cols})
     return agg.select(*[cols[c].alias(c) for c in df.columns if c not in order])
+
+
+def rules_with_overrides(rules: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Current limits per order type after applying override rows (same columns as the rules
+    table); an override wins when its ``updated_at`` is later, as any newer revision does."""
+    return current_rules(rules.unionByName(overrides.select(*rules.columns)))

@@ -65,3 +65,14 @@ def route_by_schema(framed: DataFrame, value_col: str = "value") -> DataFrame:
     be decoded by the decoder registered for that id; malformed frames have a null id."""
     parts = split_framed(F.col(value_col))
     return framed.withColumns({"magic": parts["magic"], "schema_id": parts["schema_id"], "payload": parts["payload"]})
+
+
+def encode_messages(df: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str] | None = None,
+                    field_names: dict | None = None) -> DataFrame:
+    """Rows as key/value JSON messages: the key is the first non-null of ``key_cols``, the value
+    a JSON object of ``value_cols`` (all columns by default), renamed by ``field_names``."""
+    names = field_names or {}
+    cols = list(value_cols) if value_cols is not None else df.columns
+    value = F.to_json(F.struct(*[F.col(c).alias(names.get(c, c)) for c in cols]))
+    key = F.coalesce(*[F.col(c).cast("string") for c in key_cols])
+    return df.select(key.alias("msg_key"), value.alias("msg_value"))

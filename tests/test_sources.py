@@ -67,3 +67,24 @@ def test_refresh_after_each_landing_batch(spark, sf0001, tmp_path):
     run_available(start_refresh_after_batches(spark, sf0001, changes, out, str(tmp_path / "ck")))
     metrics = spark.read.parquet(f"{out}/batch=0/fulfilment_metrics")
     assert metrics.count() == FulfilmentModel(spark, sf0001).fulfilment_core.count()
+
+
+def test_encode_messages_takes_first_present_key(spark):
+    from orderflow.sources.topics import encode_messages
+    import json
+    # made-up payment rows
+    df = spark.createDataFrame([("p1", "o1", 12.5), (None, "o2", 3.0)], "payment_id string, order_id string, amount double")
+    got = encode_messages(df, ["payment_id", "order_id"], field_names={"amount": "amountPaid"}).collect()
+    assert [r.msg_key for r in got] == ["p1", "o2"]
+    assert json.loads(got[0].msg_value) == {"payment_id": "p1", "order_id": "o1", "amountPaid": 12.5}
+
+
+def test_rule_overrides_win_when_newer(spark, odd):
+    from orderflow.operators.landing import current_rules, rules_with_overrides
+    rules = read_table(spark, odd, "sla_rules")
+    override = rules.filter(F.col("order_type") == "HotShot").limit(1).withColumn("pick_sla_minutes", F.lit(7)) \
+        .withColumn("updated_at", F.to_timestamp(F.lit("2030-01-01 00:00:00")))
+    merged = {r.order_type: r for r in rules_with_overrides(rules, override).collect()}
+    assert merged["HotShot"].pick_sla_minutes == 7
+    base = {r.order_type: r for r in current_rules(rules).collect()}
+    assert {k: v for k, v in merged.items() if k != "HotShot"} == {k: v for k, v in base.items() if k != "HotShot"}
