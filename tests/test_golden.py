@@ -172,3 +172,45 @@ def test_redelivered_order_keeps_first_total(spark):
     assert len(items) == 1 and items[0].price == Decimal("2.50") and items[0].quantity == 2
     dead = M.split_dead_letters(msgs)[1].collect()
     assert [d.reason for d in dead] == ["malformed"]
+
+
+def test_landing_tie_breaks_and_null_replacement(spark, tmp_path):
+    # made-up change records of one order: offsets tie across partitions, then journal sequence decides
+    base = header(1)
+    recs = [dict(base, kafka_partition=0, kafka_offset=5, journal_seq=1, ship_method="OLD"),
+            dict(base, kafka_partition=1, kafka_offset=5, journal_seq=2, ship_method=None, customer_no=None),
+            dict(base, kafka_partition=0, kafka_offset=4, journal_seq=9, ship_method="EARLY"),
+            dict(header(2), kafka_offset=7, journal_seq=1, received_at=ts("2026-03-10 09:00:00"), po_number="A"),
+            dict(header(2), kafka_offset=7, journal_seq=1, received_at=ts("2026-03-10 10:00:00"), po_number="B"),
+            dict(header(2), kafka_offset=7, journal_seq=1, received_at=ts("2026-03-10 10:00:00"), po_number="B")]
+    root = write_root(spark, tmp_path, {"order_headers": recs})
+    got = _by_order(P.land_order_headers(spark, root))
+    assert got[1].journal_seq == 2 and got[1].ship_method is None and got[1].customer_no is None
+    assert got[2].po_number == "B" and len(got) == 2
+
+
+def test_route_revisions_and_bad_rows(spark, tmp_path):
+    rows = [route(350, " CPU ", "C", 1, change_seq=1), route(350, "CPU", "H", 2, change_seq=2),
+            route(350, "CPU", "T", 3, change_seq=2), route(360, "   ", "R", 4), dict(route(1, "UPS", "X", 5), branch_id=None),
+            route(370, "cpu", " ", 6)]
+    root = write_root(spark, tmp_path, {"ship_routes": rows})
+    got = {(r.branch_id, r.ship_method): r for r in P.load_ship_routes(spark, root).collect()}
+    assert got[(350, "CPU")].route_type == "T" and got[(350, "CPU")].route_id == 3
+    assert got[(370, "cpu")].route_type is None
+    assert set(got) == {(350, "CPU"), (370, "cpu")}
+    assert P.ship_route_bad_rows(spark, root).first().bad_rows == 2
+
+
+def test_counter_rate_counts_drops_as_resets(spark):
+    from orderflow.operators.metrics import counter_rate
+    # made-up counter samples of one series within one minute: 10, 20, 5 (reset), 15; plus a repeat time
+    t0 = ts("2026-03-31 10:00:00")
+    rows = [(t0 + dt.timedelta(seconds=s), "orders_total", v, "north", "n1", 0, off)
+            for off, (s, v) in enumerate([(1, 10.0), (11, 20.0), (21, 5.0), (41, 15.0), (41, 99.0)])]
+    rows.append((t0 + dt.timedelta(seconds=5), "queue_depth", 3.0, "north", "n1", 0, 9))
+    metrics = spark.createDataFrame(rows, "time timestamp, metric string, value double, region string, "
+                                          "instance string, kafka_partition int, kafka_offset long")
+    got = counter_rate(metrics).collect()
+    assert len(got) == 1
+    # pairs: 10->20 (+10, 10 s), 20->5 reset (+5, 10 s), 5->99 (+94, 20 s): the later offset wins at 41 s
+    assert abs(got[0].rate - (10 + 5 + 94) / 40) < 1e-12
