@@ -48,11 +48,12 @@ def test_stage_history_from_events_brute_force(spark, odd):
 
 def test_refreshed_rollup_tables_equal_the_rollup(spark, sf0001, tmp_path):
     out = str(tmp_path / "rollups")
-    summary = {r.table_name: r.row_count for r in maintenance.refresh_rollups(spark, sf0001, out_dir=out).collect()}
+    maintenance.refresh_rollups(spark, sf0001, out_dir=out, as_of="2026-03-20 00:00:00", version=1)
+    summary = {r.table_name: r.row_count for r in maintenance.refresh_rollups(spark, sf0001, out_dir=out, version=2).collect()}
     m = FulfilmentModel(spark, sf0001)
     rollup = m.rollup
     for stage in ["pick", "stage_started", "stage_complete", "ship"]:
-        written = spark.read.parquet(f"{out}/breach_rollup_{stage}")
+        written = maintenance.current_table(spark, out, f"breach_rollup_{stage}")
         want = rollup.filter(F.col("stage") == stage).drop("stage")
         assert sorted(map(str, spark_rows(written.select(*want.columns)))) == sorted(map(str, spark_rows(want)))
         assert summary[f"breach_rollup_{stage}"] == want.count()
