@@ -157,3 +157,23 @@ def rules_with_overrides(rules: DataFrame, overrides: DataFrame) -> DataFrame:
     """Current limits per order type after applying override rows (same columns as the rules
     table); an override wins when its ``updated_at`` is later, as any newer revision does."""
     return current_rules(rules.unionByName(overrides.select(*rules.columns)))
+
+
+def land_into_table(spark, changes: DataFrame, table_root: str, dead_letter_root: str, keys: Sequence[str],
+                    required: Sequence[str], order: Sequence[str], version: int | None = None) -> DataFrame:
+    """Upsert a batch of change records into the stored current table.
+
+    The newest version of the table is merged with the batch's good records (latest record per
+    key wins) and written as the next version; records lacking a key part are appended to the
+    dead-letter table under their version. Landing the same records again writes an identical
+    version, so a restart or replay leaves the table unchanged. Returns the new current table.
+    """
+    from orderflow.operators import versioned as V
+
+    n = version if version is not None else V.next_version()
+    good, bad = split_null_keys(changes, required)
+    current = V.current_version(spark, table_root, below=n)
+    merged = latest_per_key(good, keys, order) if current is None else upsert_latest(current, good, keys, order)
+    V.write_version(merged, table_root, n)
+    V.write_version(bad, dead_letter_root, n)
+    return V.current_version(spark, table_root)

@@ -1,0 +1,41 @@
+"""Versioned tables: every rewrite of a table is a new ``version=<n>`` partition and readers take
+the newest one, so replacing a table never overwrites files that someone may be reading, and a
+write that dies half-way leaves no visible files."""
+
+from __future__ import annotations
+
+import os
+import time
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def next_version() -> int:
+    """A version number that grows with time (epoch milliseconds)."""
+    return time.time_ns() // 1_000_000
+
+
+def write_version(df: DataFrame, table_root: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the table; rewriting the same version (a retried
+    batch) replaces only that version."""
+    df.write.mode("overwrite").parquet(os.path.join(table_root, f"version={version}"))
+
+
+def current_version(spark: SparkSession, table_root: str, below: int | None = None) -> DataFrame | None:
+    """The newest version of a table (only that partition is read), or None if there is none.
+
+    With ``below``, the newest version lower than it: a writer of version ``below`` reads its
+    predecessor this way, never the version it is about to replace.
+    """
+    try:
+        versions = spark.read.parquet(table_root)
+    except AnalysisException:
+        return None
+    if below is not None:
+        versions = versions.filter(F.col("version") < below)
+        if versions.isEmpty():
+            return None
+    newest = versions.agg(F.max("version")).scalar()
+    return versions.filter(F.col("version") == newest).drop("version")

@@ -147,3 +147,16 @@ def test_compacted_log_equals_folded_log(spark, odd, tmp_path):
                             str(tmp_path / "compact"))
     assert _sorted(spark_rows(compacted)) == _sorted(spark_rows(fold_milestones(milestone_times(ev))))
     assert read_log(spark, log, SF.MILESTONE_SCHEMA).select("batch_id").distinct().count() == 3
+
+
+def test_streamed_landing_equals_batch_landing(spark, odd, tmp_path):
+    from orderflow.operators import landing as L
+    from orderflow.operators.versioned import current_version
+    from orderflow.streaming.landing import start_landing
+    src = str(tmp_path / "lines")
+    split_by_partition(spark, odd, "order_lines", src)
+    table, dead = str(tmp_path / "lines_table"), str(tmp_path / "dead")
+    run_available(start_landing(spark, stream_of(spark, src, ORDER_LINES), table, dead, L.LINE_KEYS, L.LINE_KEYS,
+                                L.CHANGE_ORDER, str(tmp_path / "ckpt")))
+    got = current_version(spark, table)
+    assert _sorted(spark_rows(got)) == _sorted(spark_rows(L.land_order_lines(read_table(spark, odd, "order_lines"))[0]))

@@ -102,3 +102,29 @@ def test_insert_if_absent_and_delete_keys(spark):
     assert merged == {("a", "old"), (None, "null-key"), ("b", "early")}
     kept = L.delete_keys(rows, spark.createDataFrame([("b",)], "k string"), ["k"])
     assert sorted(r.v for r in kept.collect()) == ["dup", "dup-null"]
+
+
+def test_landing_into_stored_table_is_replay_safe(spark, odd, tmp_path):
+    from oracle import spark_rows
+    from orderflow.operators import landing as L
+    raw = read_table(spark, odd, "order_headers")
+    table, dead = str(tmp_path / "headers"), str(tmp_path / "dead")
+    first, rest = raw.filter(F.col("kafka_partition") == 0), raw.filter(F.col("kafka_partition") != 0)
+    L.land_into_table(spark, first, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=1)
+    after = L.land_into_table(spark, rest, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=2)
+    replayed = L.land_into_table(spark, raw, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=3)
+    expected = sorted(map(str, spark_rows(L.land_order_headers(raw)[0])))
+    assert sorted(map(str, spark_rows(after))) == expected
+    assert sorted(map(str, spark_rows(replayed))) == expected
+
+
+def test_rerun_of_a_landing_version_reads_its_predecessor(spark, odd, tmp_path):
+    from oracle import spark_rows
+    from orderflow.operators import landing as L
+    raw = read_table(spark, odd, "order_headers")
+    table, dead = str(tmp_path / "headers"), str(tmp_path / "dead")
+    first, rest = raw.filter(F.col("kafka_partition") == 0), raw.filter(F.col("kafka_partition") != 0)
+    L.land_into_table(spark, first, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=1)
+    L.land_into_table(spark, rest, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=2)
+    rerun = L.land_into_table(spark, rest, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=2)
+    assert sorted(map(str, spark_rows(rerun))) == sorted(map(str, spark_rows(L.land_order_headers(raw)[0])))
