@@ -76,3 +76,13 @@ def encode_messages(df: DataFrame, key_cols: Sequence[str], value_cols: Sequence
     value = F.to_json(F.struct(*[F.col(c).alias(names.get(c, c)) for c in cols]))
     key = F.coalesce(*[F.col(c).cast("string") for c in key_cols])
     return df.select(key.alias("msg_key"), value.alias("msg_value"))
+
+
+def write_messages(messages: DataFrame, topic: str, target: str, bootstrap_servers: str | None = None) -> None:
+    """Write ``msg_key``/``msg_value`` rows to a topic: Kafka when ``target`` is ``"kafka"``,
+    else appended as envelope files (topic, key, value) under the folder ``target``."""
+    if target == "kafka":
+        (messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+         .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+        return
+    messages.select(F.lit(topic).alias("topic"), "msg_key", "msg_value").write.mode("append").parquet(target)

@@ -160,3 +160,25 @@ def test_streamed_landing_equals_batch_landing(spark, odd, tmp_path):
                                 L.CHANGE_ORDER, str(tmp_path / "ckpt")))
     got = current_version(spark, table)
     assert _sorted(spark_rows(got)) == _sorted(spark_rows(L.land_order_lines(read_table(spark, odd, "order_lines"))[0]))
+
+
+def test_streamed_metrics_equal_batch_decoding(spark, odd, tmp_path):
+    from orderflow.operators.messages import decode_metrics
+    from orderflow.streaming.metrics import start_metrics_ingest
+    src = str(tmp_path / "msgs")
+    split_by_partition(spark, odd, "topic_messages", src)
+    metrics, dead = str(tmp_path / "metrics"), str(tmp_path / "dead")
+    run_available(start_metrics_ingest(stream_of(spark, src, TOPIC_MESSAGES), metrics, dead, str(tmp_path / "ck")))
+    samples, bad = decode_metrics(read_table(spark, odd, "topic_messages"))
+    assert _sorted(spark_rows(spark.read.parquet(metrics).drop("batch_id"))) == _sorted(spark_rows(samples))
+    assert spark.read.parquet(dead).count() == bad.count()
+
+
+def test_messages_written_as_envelope_files(spark, odd, tmp_path):
+    from orderflow.plans import commerce
+    from orderflow.sources.topics import write_messages
+    msgs = commerce.encode_revenue_messages(spark, odd)
+    out = str(tmp_path / "topic")
+    write_messages(msgs, "customer_revenue", out)
+    back = spark.read.parquet(out)
+    assert back.count() == msgs.count() and back.select("topic").distinct().collect()[0][0] == "customer_revenue"
