@@ -97,3 +97,26 @@ def test_message_partials_merge_across_batches(spark, odd):
                             (M.item_partials, M.merge_item_partials),
                             (M.payment_partials, M.merge_payment_partials)]:
         _same(merge(partials(a).unionByName(partials(b))), merge(partials(msgs)))
+
+
+def _partitions_of(df, col, value):
+    rows = df.filter(F.col(col) == value).select(F.spark_partition_id().alias("p")).distinct().collect()
+    return len(rows)
+
+
+def test_hot_customer_is_spread_over_tasks(spark):
+    # made-up orders: one customer holds a third of them, spread over 60 days
+    hot = [("hot", 1 + i % 5, i * 14_400) for i in range(600)]
+    rest = [(f"c{i % 300}", 2, i * 7_200) for i in range(1200)]
+    df = (spark.createDataFrame(hot + rest, "k string, amt int, sec long").withColumn("ts", F.timestamp_seconds("sec")))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = R.running_total(df, "k", "ts", "amt", "run")
+        assert _partitions_of(out, "k", "hot") >= 4
+        series = df.select(F.lit("orders_total").alias("metric"), F.col("k").alias("region"),
+                           F.lit("n1").alias("instance"), F.col("ts").alias("time"),
+                           F.col("amt").cast("double").alias("value"))
+        prev = MT.with_previous(series, MT.SERIES, "time", "value")
+        assert _partitions_of(prev, "region", "hot") >= 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
