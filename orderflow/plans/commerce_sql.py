@@ -13,7 +13,7 @@ def _mean_2dp(col: str, typ: str = "DECIMAL(14,2)") -> str:
 
 
 def _day(col: str) -> str:
-    return f"CAST(to_timestamp(epoch_us({col}) // 86400000000 * 86400) AS DATE)"
+    return f"(DATE '1970-01-01' + CAST(floor(epoch_us({col}) / 86400000000) AS INTEGER))"
 
 
 TABLE_COUNTS_SQL = """SELECT (SELECT count(*) FROM shop_customers) AS customers,

@@ -7,12 +7,12 @@ grouped struct maxima, and serve as test oracles at the default ``as_of``.
 
 AS_OF = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
 
-_EVENT_TS = r"""CAST(try_strptime(
+_EVENT_TS = r"""(try_strptime(
       (CASE WHEN regexp_full_match(event_date, '\d{8}') THEN event_date
             WHEN regexp_full_match(event_date, '\d{4}-\d{2}-\d{2}') THEN replace(event_date, '-', '') END) ||
       (CASE WHEN regexp_full_match(event_time, '\d{1,6}') THEN lpad(event_time, 6, '0')
             WHEN regexp_full_match(event_time, '\d{2}:\d{2}:\d{2}') THEN replace(event_time, ':', '') END),
-      '%Y%m%d%H%M%S') AS TIMESTAMPTZ)"""
+      '%Y%m%d%H%M%S') AT TIME ZONE 'UTC')"""
 
 _PACKED_DATE = """CASE WHEN {p} >= 0 AND {p} <= 99999999
       THEN CAST(try_strptime(lpad(CAST({p} AS VARCHAR), 8, '0'), '%m%d%Y') AS DATE) END"""
@@ -262,7 +262,7 @@ ORDER_TIMELINE_SQL = ("WITH ev AS (SELECT *, " + _EVENT_TS + " AS event_ts FROM
                       "WHERE order_id = (SELECT order_id FROM first_order) "
                       "ORDER BY event_ts NULLS LAST, kafka_offset")
 
-_FMT = "strftime({c}, '%Y-%m-%d %H:%M:%S')"
+_FMT = "strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')"
 
 CORE_CTES = MODEL_CTES + f""",
 picked AS (SELECT DISTINCT branch_id, order_id FROM pck WHERE company = 1 AND warehouse = branch_id),

@@ -42,7 +42,7 @@ DELETE_ORDERS_CASCADE_SQL = ("WITH" + MODEL_CTES + ",\ndoomed AS (SELECT DISTINC
                              + "\nUNION ALL ".join(_del(t) for t in ("order_headers", "order_lines",
                                                                     "pick_headers", "order_events")))
 
-WRITE_PARTITIONED_EVENTS_SQL = (f"SELECT CAST(to_timestamp(epoch_us(event_ts) // 86400000000 * 86400) AS DATE) AS event_day, "
+WRITE_PARTITIONED_EVENTS_SQL = (f"SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(event_ts) / 86400000000) AS INTEGER)) AS event_day, "
                                 f"count(*) AS row_count FROM (SELECT {_EVENT_TS} AS event_ts FROM order_events) GROUP BY ALL")
 
 CONFORM_TO_MANIFEST_SQL = """SELECT branch_id, order_id, customer_no, type_code, record_status, order_date_packed,
