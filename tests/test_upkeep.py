@@ -128,3 +128,12 @@ def test_rerun_of_a_landing_version_reads_its_predecessor(spark, odd, tmp_path):
     L.land_into_table(spark, rest, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=2)
     rerun = L.land_into_table(spark, rest, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=2)
     assert sorted(map(str, spark_rows(rerun))) == sorted(map(str, spark_rows(L.land_order_headers(raw)[0])))
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from orderflow.__main__ import jobs, main
+    assert {"breach_summary", "top_spenders", "append_order_events"} <= set(jobs())
+    out = str(tmp_path / "trend")
+    assert main(["breach_trend", sf0001, "--param", "stage=ship", "--param", "scopes=[HISTORICAL]", "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert set(r.breach_scope for r in written.select("breach_scope").distinct().collect()) <= {"HISTORICAL"}
