@@ -42,6 +42,7 @@ def _parse_param(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run one job and show or write its result."""
     parser = argparse.ArgumentParser(prog="orderflow", description="Run one orderflow job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. breach_summary")
     parser.add_argument("root", nargs="?", help="folder holding the landed tables as <name>.parquet")

@@ -45,6 +45,7 @@ def decode_packed_date(packed) -> Column:
 
 
 def micros(ts) -> Column:
+    """Epoch microseconds of a timestamp."""
     return F.unix_micros(_c(ts))
 
 
@@ -61,10 +62,12 @@ def floor_to_seconds(ts, seconds: int) -> Column:
 
 
 def five_minute_bucket(ts) -> Column:
+    """Timestamp floored to a 5-minute multiple since the epoch."""
     return floor_to_seconds(ts, 300)
 
 
 def minute_of(ts) -> Column:
+    """Timestamp floored to the minute."""
     return floor_to_seconds(ts, 60)
 
 
@@ -91,6 +94,7 @@ def whole_hours(start, end) -> Column:
 
 
 def plus_minutes(ts, minutes) -> Column:
+    """Timestamp plus a number of minutes."""
     return F.timestamp_micros(micros(ts) + _c(minutes).cast("bigint") * MICROS_PER_MINUTE)
 
 

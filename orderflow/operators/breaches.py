@@ -31,6 +31,7 @@ STATE_COLUMNS = [f"{name}_breach_state" for name, *_ in STAGES]
 
 
 def as_of_literal(as_of) -> Column:
+    """A timestamp column from text, a datetime or a column."""
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, str):
@@ -212,6 +213,7 @@ def _duration_filter(durations: DataFrame, order_types, pick_status, start, end)
 
 
 def order_sla_trend(durations: DataFrame, order_types=None, pick_status=None, start=None, end=None) -> DataFrame:
+    """Per-order statuses in time order for chosen types, pick status and half-open range."""
     return (_duration_filter(durations, order_types, pick_status, start, end)
             .select("order_time", "order_type", "branch_id", "order_id", "pick_status",
                     "stage_status", "ship_status")

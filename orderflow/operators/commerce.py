@@ -17,6 +17,7 @@ COMPLETED = "completed"
 
 
 def as_ts(value) -> Column:
+    """A timestamp column from text or a column."""
     return value if isinstance(value, Column) else F.to_timestamp(F.lit(value))
 
 
@@ -46,22 +47,26 @@ def table_counts(customers: DataFrame, orders: DataFrame, items: DataFrame, paym
 
 
 def completed_payment_stats(payments: DataFrame, start=None, end=None) -> DataFrame:
+    """Total (0 if none) and mean of completed payments in a closed range."""
     p = payments.filter((F.col("status") == COMPLETED) & in_closed_range(F.col("transaction_date"), start, end))
     return p.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"),
                  mean_2dp(F.col("amount")).alias("avg_amount"))
 
 
 def average_order_value(orders: DataFrame) -> DataFrame:
+    """Mean order total over all rows, half-up to 2 places; 0 when there is none."""
     return orders.agg(F.coalesce(mean_2dp(F.col("total_amount")), F.lit(0)).cast("decimal(14,2)")
                       .alias("avg_order_value"))
 
 
 def order_count(orders: DataFrame, status_like: str = "%", start=None, end=None) -> DataFrame:
+    """Order rows whose status matches a LIKE pattern in a closed range."""
     o = orders.filter(F.col("status").like(status_like) & in_closed_range(F.col("order_date"), start, end))
     return o.agg(F.count(F.lit(1)).alias("order_count"))
 
 
 def completion_ratio(orders: DataFrame, start=None, end=None) -> DataFrame:
+    """Percent of order rows in range with status 'completed', half-up to 2 places."""
     o = orders.filter(in_closed_range(F.col("order_date"), start, end))
     pct = F.round(F.count_if(F.col("status") == COMPLETED).cast("decimal(20,0)") * 100
                   / F.count(F.lit(1)).cast("decimal(20,0)"), 2)
@@ -69,33 +74,39 @@ def completion_ratio(orders: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def orders_by_status(orders: DataFrame, start=None, end=None) -> DataFrame:
+    """Order rows per status (exact strings; null is a group of its own) in a closed order-time range."""
     return (orders.filter(in_closed_range(F.col("order_date"), start, end))
             .groupBy("status").agg(F.count(F.lit(1)).alias("order_count")))
 
 
 def payments_by_method(payments: DataFrame, start=None, end=None) -> DataFrame:
+    """Payment rows per payment method (null is a group of its own), all statuses, in a closed range."""
     return (payments.filter(in_closed_range(F.col("transaction_date"), start, end))
             .groupBy("payment_method").agg(F.count(F.lit(1)).alias("payment_count")))
 
 
 def payments_by_status(payments: DataFrame, start=None, end=None) -> DataFrame:
+    """Payment rows and summed amount per status in a closed transaction-time range."""
     return (payments.filter(in_closed_range(F.col("transaction_date"), start, end))
             .groupBy("status").agg(F.count(F.lit(1)).alias("payment_count"),
                                    F.sum("amount").cast("decimal(20,2)").alias("total_amount")))
 
 
 def daily_orders_by_status(orders: DataFrame, status_like: str = "%", start=None, end=None) -> DataFrame:
+    """Order rows per UTC day and status, for statuses matching a LIKE pattern."""
     o = orders.filter(F.col("status").like(status_like) & in_closed_range(F.col("order_date"), start, end))
     return o.groupBy(utc_date("order_date").alias("day"), "status").agg(F.count(F.lit(1)).alias("order_count"))
 
 
 def daily_payment_revenue(payments: DataFrame, start=None, end=None) -> DataFrame:
+    """Completed payment amount per UTC day of the transaction."""
     p = payments.filter((F.col("status") == COMPLETED) & in_closed_range(F.col("transaction_date"), start, end))
     return p.groupBy(utc_date("transaction_date").alias("day")).agg(
         F.sum("amount").cast("decimal(20,2)").alias("revenue"))
 
 
 def daily_average_order_value(orders: DataFrame, start=None, end=None) -> DataFrame:
+    """Per UTC day: order rows, and summed totals over rows rounded half-up to 2 places."""
     o = orders.filter(in_closed_range(F.col("order_date"), start, end))
     n = F.count(F.lit(1))
     avg = F.round(F.sum("total_amount").cast("decimal(38,2)") / n, 2).cast("decimal(14,2)")
@@ -103,6 +114,7 @@ def daily_average_order_value(orders: DataFrame, start=None, end=None) -> DataFr
 
 
 def orders_vs_payments(orders: DataFrame, payments: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily row counts of orders and of payments as two tagged series."""
     o = (orders.filter(in_closed_range(F.col("order_date"), start, end))
          .groupBy(utc_date("order_date").alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
          .select(F.lit("orders").alias("series"), "day", "row_count"))
@@ -118,17 +130,20 @@ def _last_hour(col: Column, as_of) -> Column:
 
 
 def orders_per_minute(orders: DataFrame, as_of) -> DataFrame:
+    """Order rows per minute over the hour before ``as_of``."""
     return (orders.filter(_last_hour(F.col("order_date"), as_of))
             .groupBy(minute_of("order_date").alias("minute")).agg(F.count(F.lit(1)).alias("order_count")))
 
 
 def revenue_per_minute(payments: DataFrame, as_of) -> DataFrame:
+    """Completed payment amount per minute over the hour before ``as_of``."""
     p = payments.filter((F.col("status") == COMPLETED) & _last_hour(F.col("transaction_date"), as_of))
     return p.groupBy(minute_of("transaction_date").alias("minute")).agg(
         F.sum("amount").cast("decimal(20,2)").alias("revenue"))
 
 
 def completed_order_revenue(orders: DataFrame, start=None, end=None) -> DataFrame:
+    """Completed order totals summed per exact order time."""
     o = orders.filter((F.col("status") == COMPLETED) & in_closed_range(F.col("order_date"), start, end))
     return o.groupBy("order_date").agg(F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
 
@@ -148,6 +163,7 @@ def top_spenders(payments: DataFrame, customers: DataFrame, start=None, end=None
 
 
 def customer_order_totals(customers: DataFrame, orders: DataFrame, n: int = 10) -> DataFrame:
+    """Order count and spend per customer, customers without orders included; top by spend."""
     per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("cnt"),
                                                      F.sum("total_amount").alias("amt"))
     j = customers.select("customer_id", "name").join(per_customer, "customer_id", "left")
@@ -159,6 +175,7 @@ def customer_order_totals(customers: DataFrame, orders: DataFrame, n: int = 10)
 
 
 def top_countries(orders: DataFrame, customers: DataFrame, start=None, end=None, n: int = 10) -> DataFrame:
+    """Top customer countries by order rows in a closed range."""
     per_customer = (orders.filter(in_closed_range(F.col("order_date"), start, end))
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("cnt")))
     j = per_customer.join(customers.select("customer_id", "country"), "customer_id", "inner")
@@ -167,6 +184,7 @@ def top_countries(orders: DataFrame, customers: DataFrame, start=None, end=None,
 
 
 def top_cities(customers: DataFrame, orders: DataFrame, n: int = 10) -> DataFrame:
+    """Top cities by order rows, cities whose customers have no orders included."""
     per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("cnt"))
     j = customers.select("customer_id", "city").join(per_customer, "customer_id", "left")
     return (j.groupBy("city").agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("order_count"))
@@ -185,17 +203,20 @@ def payment_delay(orders: DataFrame, payments: DataFrame, start=None, end=None)
 
 
 def recent_customers(customers: DataFrame, n: int = 10) -> DataFrame:
+    """The newest customers by creation time."""
     return (customers.orderBy(F.col("created_at").desc_nulls_last(), F.col("customer_id").asc_nulls_last())
             .limit(n).select("customer_id", "name", "email", "city", "country", "created_at"))
 
 
 def recent_orders(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
+    """The newest orders with their customer's name."""
     j = orders.join(customers.select("customer_id", "name"), "customer_id", "inner")
     return (j.orderBy(F.col("order_date").desc_nulls_last(), F.col("order_id").asc_nulls_last()).limit(n)
             .select("order_id", "order_date", "name", "total_amount", "status"))
 
 
 def recent_payments(payments: DataFrame, n: int = 10) -> DataFrame:
+    """The newest payments with a masked card label."""
     label = F.concat(F.col("card_type"), F.lit(" ****"), F.col("last_4_digits"))
     return (payments.orderBy(F.col("transaction_date").desc_nulls_last(), F.col("payment_id").asc_nulls_last())
             .limit(n)
@@ -211,6 +232,7 @@ def busiest_customer(orders: DataFrame) -> DataFrame:
 
 
 def customer_profile(customers: DataFrame, orders: DataFrame, customer_id: str | None = None) -> DataFrame:
+    """One customer (by default the one with most orders) with all their orders, newest first."""
     if customer_id is None:
         target = busiest_customer(orders)
     else:
@@ -227,6 +249,7 @@ def customer_profile(customers: DataFrame, orders: DataFrame, customer_id: str |
 
 def order_item_details(orders: DataFrame, customers: DataFrame, items: DataFrame,
                        order_id: str | None = None) -> DataFrame:
+    """One order's lines (by default the smallest order id) with customer name and line totals."""
     if order_id is None:
         target = orders.filter(F.col("order_id").isNotNull()).agg(F.min("order_id").alias("order_id"))
     else:

@@ -89,6 +89,7 @@ def _trim_blank(c: Column) -> Column:
 
 def base_order_type(customer_no: Column, route_type: Column,
                     rules: Classification = DEFAULT_CLASSIFICATION) -> Column:
+    """Order type label, first match: key account, route type label, no route, fallback."""
     expr = F.when((customer_no % rules.key_account_modulus) == rules.key_account_suffix,
                   F.lit(rules.key_account))
     for code, label in rules.route_labels:
@@ -223,5 +224,6 @@ def static_limits(classified: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def order_dates(headers: DataFrame) -> DataFrame:
+    """Headers with their packed MMDDYYYY order date decoded."""
     return headers.select("branch_id", "order_id", "order_date_packed",
                           decode_packed_date("order_date_packed").alias("order_date"))

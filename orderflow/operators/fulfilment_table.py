@@ -59,6 +59,7 @@ def fulfilment_core(classified: DataFrame, lines: DataFrame, picking: DataFrame,
 
 
 def fulfilment_snapshot(core: DataFrame) -> DataFrame:
+    """Formatted fulfilment rows: type, status, static ship limit and nine milestone times."""
     def fmt(name: str) -> Column:
         return format_utc(F.col(f"_{name}.ts"))
     return core.select(

@@ -74,14 +74,17 @@ def land_changes(changes: DataFrame, keys: Sequence[str], required: Sequence[str
 
 
 def land_order_headers(headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current headers and dead letters from header change records."""
     return land_changes(headers, HEADER_KEYS, HEADER_KEYS, CHANGE_ORDER)
 
 
 def land_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current lines and dead letters from line change records."""
     return land_changes(lines, LINE_KEYS, LINE_KEYS, CHANGE_ORDER)
 
 
 def land_pick_headers(picks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current pick headers and dead letters from pick-header change records."""
     cols = ["company", "warehouse", "branch_id", "order_id", "picker", "printed_at",
             "kafka_offset", "received_at"]
     return land_changes(picks.select(*cols), PICK_KEYS, HEADER_KEYS, PICK_ORDER)

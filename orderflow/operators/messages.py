@@ -23,6 +23,7 @@ ORDER_POS = ("kafka_partition", "kafka_offset")
 
 
 def body() -> Column:
+    """The message value parsed as VARIANT (null when it is not JSON)."""
     return F.try_parse_json(F.col("msg_value"))
 
 
@@ -33,6 +34,7 @@ def is_json_object(value: Column, parsed: Column) -> Column:
 
 
 def field(path: str, typ: str = "string") -> Column:
+    """A field of the parsed message body read as ``typ``."""
     return F.try_variant_get(F.col("_v"), f"$.{path}", typ)
 
 
@@ -99,6 +101,7 @@ def customer_partials(messages: DataFrame) -> DataFrame:
 
 
 def merge_customer_partials(partials: DataFrame) -> DataFrame:
+    """Fold customer partials into the customer table."""
     agg = partials.groupBy("customer_id").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     return agg.select("customer_id", F.col("_last.name").alias("name"), F.col("_last.email").alias("email"),
                       *[F.col(f"_first.{c}").alias(c) for c in CUSTOMER_FIRSTS])
@@ -116,6 +119,7 @@ def decodable_orders(messages: DataFrame) -> DataFrame:
 
 
 def order_partials(messages: DataFrame) -> DataFrame:
+    """Per (order, time) in these messages: earliest customer and total, latest status."""
     m = decodable_orders(messages).select(
         field("orderId").alias("order_id"), F.col("_order_date").alias("order_date"),
         field("customerId").alias("customer_id"), money("totalAmount").alias("total_amount"),
@@ -125,6 +129,7 @@ def order_partials(messages: DataFrame) -> DataFrame:
 
 
 def merge_order_partials(partials: DataFrame) -> DataFrame:
+    """Fold order partials into the order table."""
     agg = partials.groupBy("order_id", "order_date").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     return agg.select("order_id", F.col("_first.customer_id").alias("customer_id"),
                       F.col("_first.total_amount").cast("decimal(10,2)").alias("total_amount"),
@@ -148,6 +153,7 @@ def item_partials(messages: DataFrame) -> DataFrame:
 
 
 def merge_item_partials(partials: DataFrame) -> DataFrame:
+    """Fold item partials and explode the first message's items."""
     first = partials.groupBy("order_id").agg(F.min("_first").alias("_first"))
     exploded = first.select("order_id", F.posexplode("_first.items").alias("item_pos", "item"))
     price = F.col("item.price")
@@ -188,6 +194,7 @@ PAYMENT_FIRSTS = ("order_id", "customer_id", "payment_method", "card_type", "las
 
 
 def payment_partials(messages: DataFrame) -> DataFrame:
+    """Per (payment, time) in these messages: earliest row, latest status."""
     m = _decodable(messages, "payments").withColumn("_tx", parse_iso_timestamp(field("transactionDate")))
     m = m.filter(F.col("_tx").isNotNull()).select(
         field("paymentId").alias("payment_id"), F.col("_tx").alias("transaction_date"),
@@ -200,6 +207,7 @@ def payment_partials(messages: DataFrame) -> DataFrame:
 
 
 def merge_payment_partials(partials: DataFrame) -> DataFrame:
+    """Fold payment partials into the payment table."""
     agg = (partials.groupBy("payment_id", "transaction_date")
            .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
     return agg.select("payment_id", *[F.col(f"_first.{c}").alias(c) for c in PAYMENT_FIRSTS[:5]],

@@ -35,6 +35,7 @@ def sla_stage_events(history: DataFrame) -> DataFrame:
 
 
 def stage_status_rollup(graded: DataFrame) -> DataFrame:
+    """Graded stage rows per 5-minute bucket of entry time, order type, stage and grade."""
     return (graded.groupBy(five_minute_bucket("entered_ts").alias("bucket"), "order_type", "stage", "sla_status")
             .agg(F.count(F.lit(1)).alias("row_count")))
 
@@ -53,12 +54,14 @@ def _types(order_types) -> Column:
 
 
 def stage_status_trend(rollup: DataFrame, stage: str = "picked", order_types=None, start=None, end=None) -> DataFrame:
+    """One stage's counts per bucket and grade over chosen order types and a half-open range."""
     r = rollup.filter((F.col("stage") == stage) & _types(order_types) & _half_open(F.col("bucket"), start, end))
     return r.groupBy("bucket", "sla_status").agg(F.sum("row_count").cast("bigint").alias("row_count"))
 
 
 def stage_count_trend(rollup: DataFrame, stage: str = "picked", grade: str = "Delayed", order_types=None,
                       start=None, end=None) -> DataFrame:
+    """One stage's count of one grade per bucket over chosen order types and a half-open range."""
     r = rollup.filter((F.col("stage") == stage) & (F.col("sla_status") == grade) & _types(order_types)
                       & _half_open(F.col("bucket"), start, end))
     return r.groupBy("bucket").agg(F.sum("row_count").cast("bigint").alias("row_count"))
@@ -86,6 +89,7 @@ def stage_summary_and_details(graded: DataFrame, stage: str = "picked", order_ty
 
 def stage_drilldown(graded: DataFrame, stage: str = "picked", grade: str = "Delayed", order_types=None,
                     start=None, end=None, n: int = 500) -> DataFrame:
+    """The newest graded rows (500 by default) of one stage and grade."""
     g = graded.filter((F.col("stage") == stage) & (F.col("sla_status") == grade) & _types(order_types)
                       & _half_open(F.col("entered_ts"), start, end))
     return (g.orderBy(F.col("entered_ts").desc(), F.col("history_id").desc()).limit(n)

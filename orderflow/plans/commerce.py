@@ -44,90 +44,110 @@ def completion_ratio(spark: SparkSession, root: str, start=None, end=None) -> Da
 
 
 def orders_by_status(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Order rows per status (exact strings; null is a group of its own) in a closed order-time range."""
     return C.orders_by_status(_t(spark, root).shop_orders, start, end)
 
 
 def payments_by_method(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Payment rows per payment method (null is a group of its own), all statuses, in a closed range."""
     return C.payments_by_method(_t(spark, root).shop_payments, start, end)
 
 
 def payments_by_status(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Payment rows and summed amount per status in a closed transaction-time range."""
     return C.payments_by_status(_t(spark, root).shop_payments, start, end)
 
 
 def daily_orders_by_status(spark: SparkSession, root: str, status_like: str = "%", start=None, end=None) -> DataFrame:
+    """Order rows per UTC day and status, for statuses matching a LIKE pattern."""
     return C.daily_orders_by_status(_t(spark, root).shop_orders, status_like, start, end)
 
 
 def daily_payment_revenue(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Completed payment amount per UTC day of the transaction."""
     return C.daily_payment_revenue(_t(spark, root).shop_payments, start, end)
 
 
 def daily_average_order_value(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Per UTC day: order rows, and summed totals over rows rounded half-up to 2 places."""
     return C.daily_average_order_value(_t(spark, root).shop_orders, start, end)
 
 
 def orders_vs_payments(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Daily row counts of orders and of payments as two tagged series."""
     t = _t(spark, root)
     return C.orders_vs_payments(t.shop_orders, t.shop_payments, start, end)
 
 
 def orders_per_minute(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Order rows per minute over the hour before ``as_of``."""
     return C.orders_per_minute(_t(spark, root).shop_orders, as_of)
 
 
 def revenue_per_minute(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Completed payment amount per minute over the hour before ``as_of``."""
     return C.revenue_per_minute(_t(spark, root).shop_payments, as_of)
 
 
 def completed_order_revenue(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Completed order totals summed per exact order time."""
     return C.completed_order_revenue(_t(spark, root).shop_orders, start, end)
 
 
 def top_spenders(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Top customer names by completed payment amount; namesakes merge into one row."""
     t = _t(spark, root)
     return C.top_spenders(t.shop_payments, t.shop_customers, start, end)
 
 
 def customer_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Order count and spend per customer, customers without orders included; top by spend."""
     t = _t(spark, root)
     return C.customer_order_totals(t.shop_customers, t.shop_orders)
 
 
 def top_countries(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Top customer countries by order rows in a closed range."""
     t = _t(spark, root)
     return C.top_countries(t.shop_orders, t.shop_customers, start, end)
 
 
 def top_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Top cities by order rows, cities whose customers have no orders included."""
     t = _t(spark, root)
     return C.top_cities(t.shop_customers, t.shop_orders)
 
 
 def payment_delay(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Mean whole hours from order to completed payment, per UTC order day."""
     t = _t(spark, root)
     return C.payment_delay(t.shop_orders, t.shop_payments, start, end)
 
 
 def recent_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The newest customers by creation time."""
     return C.recent_customers(_t(spark, root).shop_customers, n)
 
 
 def recent_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The newest orders with their customer's name."""
     t = _t(spark, root)
     return C.recent_orders(t.shop_orders, t.shop_customers, n)
 
 
 def recent_payments(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The newest payments with a masked card label."""
     return C.recent_payments(_t(spark, root).shop_payments, n)
 
 
 def customer_profile(spark: SparkSession, root: str, customer_id: str | None = None) -> DataFrame:
+    """One customer (by default the one with most orders) with all their orders, newest first."""
     t = _t(spark, root)
     return C.customer_profile(t.shop_customers, t.shop_orders, customer_id)
 
 
 def order_item_details(spark: SparkSession, root: str, order_id: str | None = None) -> DataFrame:
+    """One order's lines (by default the smallest order id) with customer name and line totals."""
     t = _t(spark, root)
     return C.order_item_details(t.shop_orders, t.shop_customers, t.shop_order_items, order_id)
 
@@ -139,35 +159,43 @@ def cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers, rows, first and last time and summed snapshots of the revenue history."""
     return R.revenue_summary(cumulative_revenue(spark, root))
 
 
 def top_customers_by_revenue(spark: SparkSession, root: str, n: int = 10, start=None, end=None) -> DataFrame:
+    """Customers with the highest running revenue, with their snapshot counts."""
     return R.top_customers_by_revenue(cumulative_revenue(spark, root), n, start, end)
 
 
 def revenue_kpis(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Snapshot rows, distinct customers and largest running total in a closed range."""
     return R.revenue_kpis(cumulative_revenue(spark, root), start, end)
 
 
 def revenue_over_time(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Sum of running-total snapshots per exact time, in time order."""
     return R.revenue_over_time(cumulative_revenue(spark, root), start, end)
 
 
 def customer_revenue_details(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Per customer the largest and smallest running total, snapshot count and first and last time."""
     return R.customer_revenue_details(cumulative_revenue(spark, root), start, end)
 
 
 def customer_revenue_series(spark: SparkSession, root: str, customer_id: str | None = None,
                             start=None, end=None) -> DataFrame:
+    """Running-total snapshots of one customer or all, in time order."""
     return R.customer_revenue_series(cumulative_revenue(spark, root), customer_id, start, end)
 
 
 def latest_revenue(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """The newest running-total snapshots."""
     return R.latest_revenue(cumulative_revenue(spark, root), n)
 
 
 def daily_revenue_snapshots(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+    """Summed snapshots per UTC day for the newest days that have any."""
     return R.daily_revenue_snapshots(cumulative_revenue(spark, root), n)
 
 

@@ -10,6 +10,7 @@ from orderflow.sources.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table ``<name>.parquet`` under ``root``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -57,6 +57,7 @@ def landed_table(spark: SparkSession, root: str, table: str, sample: DataFrame)
 
 
 def dead_letters(spark: SparkSession, root: str, topic: str, sample: DataFrame) -> DataFrame:
+    """Dead-letter messages of one topic written by the stream so far."""
     schema = M.split_dead_letters(sample.limit(0))[1].schema
     return read_log(spark, os.path.join(root, "dead_letters", topic), schema).drop("batch_id")
 

@@ -17,6 +17,7 @@ from orderflow.operators.landing import land_into_table
 def start_landing(spark: SparkSession, changes: DataFrame, table_root: str, dead_letter_root: str,
                   keys: Sequence[str], required: Sequence[str], order: Sequence[str], checkpoint: str,
                   available_now: bool = True, every: str = "1 minute"):
+    """Start upserting each micro-batch of a change stream into its stored current table."""
     def land(batch: DataFrame, batch_id: int) -> None:
         land_into_table(spark, batch, table_root, dead_letter_root, keys, required, order, version=batch_id)
 

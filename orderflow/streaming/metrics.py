@@ -12,6 +12,7 @@ from orderflow.streaming.common import write_batch
 
 def start_metrics_ingest(messages: DataFrame, metrics_path: str, dead_letter_path: str, checkpoint: str,
                          available_now: bool = True, every: str = "1 minute"):
+    """Start appending decoded metric samples and dead letters for each micro-batch."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         samples, dead = decode_metrics(batch)
         write_batch(samples, metrics_path, batch_id)

@@ -75,6 +75,7 @@ def start_revenue_history(emitted_stream: DataFrame, table_path: str, checkpoint
 
 
 def run_running_revenue(spark: SparkSession, messages: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+    """Run the running-revenue stream over everything available and return its output table."""
     run_available(start_running_revenue(messages, table_path, checkpoint))
     return spark.read.parquet(table_path)
 
