@@ -41,7 +41,7 @@ def start_commerce_ingest(messages: DataFrame, root: str) -> list:
         q = (messages.filter(F.col("topic") == topic).writeStream
              .foreachBatch(_sink(root, topic))
              .option("checkpointLocation", os.path.join(root, "checkpoints", topic))
-             .trigger(availableNow=True).queryName(f"land_{topic}").start())
+             .trigger(availableNow=True).start())
         queries.append(q)
     return queries
 
