@@ -5,10 +5,9 @@ they share one of the first few n-grams of each in that order, so only these are
 candidates. The order is cut into fragments; a candidate pair's overlap is counted in each fragment
 on its own and summed per pair.
 
-Groups of copies stay cheap without losing a link. Documents with equal sets form one class. In each
-list of classes that share an n-gram, all are compared with one leader first; classes linked to the
-same leader need no comparison with each other, and others are compared with those only where the
-distances to the leader allow a link (Jaccard distance is a metric).
+Groups of copies stay cheap without losing a link. Documents with equal sets form one class, and in
+each list of classes that share an n-gram, neighbours by size are compared first: that joins near
+copies, and only pairs that no links connect yet are compared after it.
 """
 
 from __future__ import annotations
@@ -30,12 +29,10 @@ WORDS, PERCENT = 4, 85
 FRAGMENT_BITS = 3
 #: Counters of how common n-grams are; only the order depends on them, never the result.
 COUNTERS = 1 << 18
-#: Bits of a set's parity sketch.
-SKETCH_BITS = 1024
+#: Bits of a set's parity sketch, and of the second one that sets of more than LONG_SET n-grams have.
+SKETCH_BITS, WIDE_BITS, LONG_SET = 1 << 10, 1 << 14, 2_000
 #: Ids of documents to compare that are sent to every executor (8 MB); more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
-#: Most rounds with leaders, and the pairs per row at which the rest is compared pair by pair.
-ROUNDS, FEW_PAIRS = 2, 2
 
 _PAIR = ("a", "b", "n_a", "n_b")
 
@@ -61,9 +58,9 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(mix(shingles).sum().astype(np.int64)) if len(shingles) else 0
 
 
-def _sketch(shingles: np.ndarray) -> list[int]:
+def _sketch(shingles: np.ndarray, bits: int) -> list[int]:
     """Bit i tells whether an odd number of n-grams fall to i: bits that differ count as differences."""
-    counts = np.bincount((shingles >> np.uint64(20)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS)
+    counts = np.bincount((shingles >> np.uint64(20)) % np.uint64(bits), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -72,7 +69,7 @@ def _describe(size: int):
         """A row per document, and at the end one row with the task's n-gram counts."""
         counters = np.zeros(COUNTERS, dtype=np.int64)
         schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("class", pa.int64()),
-                            ("sketch", pa.list_(pa.int64())), ("counters", pa.binary())])
+                            ("sketch", pa.list_(pa.int64())), ("wide", pa.list_(pa.int64())), ("counters", pa.binary())])
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
             for i, words in words_of(batch.column("text"), lower=True):
@@ -80,7 +77,8 @@ def _describe(size: int):
                 counters += np.bincount(np.concatenate(sets) % np.uint64(COUNTERS), minlength=COUNTERS)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[i:i + len(sets)], pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
-                     pa.array([_class_of(x) for x in sets], pa.int64()), pa.array([_sketch(x) for x in sets], pa.list_(pa.int64())),
+                     pa.array([_class_of(x) for x in sets], pa.int64()), pa.array([_sketch(x, SKETCH_BITS) for x in sets], pa.list_(pa.int64())),
+                     pa.array([_sketch(x, WIDE_BITS) if len(x) > LONG_SET else None for x in sets], pa.list_(pa.int64())),
                      pa.nulls(len(sets), pa.binary())], schema=schema)
         yield pa.RecordBatch.from_arrays([pa.nulls(1, t) for t in schema.types[:-1]] + [pa.array([counters.tobytes()], pa.binary())], schema=schema)
     return run
@@ -145,10 +143,10 @@ def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([common(a, b) for a, b in zip(left, right, strict=True)], pa.int64())
 
 
-def _shared_lists(rows: DataFrame) -> DataFrame:
-    """Rows whose n-gram stands with more than one class, each once."""
+def _shared_lists(rows: DataFrame, group: str = "class") -> DataFrame:
+    """Rows whose n-gram stands with more than one class, or another group, each once."""
     same = Window.partitionBy("gram")
-    several = F.min("class").over(same) < F.max("class").over(same)
+    several = F.min(group).over(same) < F.max(group).over(same)
     return rows.withColumn("several", several).filter("several").drop("several").distinct()
 
 
@@ -162,10 +160,10 @@ class _Join:
     def __init__(self, docs: DataFrame, size: int, percent: int):
         self.docs, self.size, self.percent = docs.select("doc_id", "text"), size, percent
         described = stored(self.docs.mapInArrow(
-            _describe(size), "doc_id long, n long, class long, sketch array<long>, counters binary"), "shingles")
+            _describe(size), "doc_id long, n long, class long, sketch array<long>, wide array<long>, counters binary"), "shingles")
         self.sets = described.filter("doc_id is not null").select("doc_id", "n", "class")
         self.classes = stored(described.filter("n > 0").groupBy("class").agg(
-            F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "classes")
+            F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")), "classes")
         parts = described.filter("counters is not null").select("counters").coalesce(8).mapInArrow(_summed, "counters binary").collect()
         common = np.sum([np.frombuffer(x[0], np.int64) for x in parts], axis=0, dtype=np.float64)
         levels = np.log2(np.maximum(common / max(common.mean(), 1e-9), 1)).astype(np.uint64)
@@ -179,8 +177,8 @@ class _Join:
     def bounded(self, pairs: DataFrame) -> DataFrame:
         """Add ``most``, an upper bound of the overlap of ``a`` and ``b`` from their sketches."""
         for side in ("a", "b"):
-            pairs = pairs.join(self.classes.select(F.col("class").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-        differ = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+            pairs = pairs.join(self.classes.select("class", "sketch", "wide").toDF(side, f"sketch_{side}", f"wide_{side}"), side)
+        differ = F.greatest(*(F.expr(f"aggregate(zip_with({x}_a, {x}_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)") for x in ("sketch", "wide")))
         most = F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differ) / 2))
         return pairs.select("a", "b", "n_a", "n_b", most.alias("most"))
 
@@ -196,52 +194,35 @@ class _Join:
         partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", _shared("left", "right").alias("part"))
         return pairs.join(partial.groupBy("a", "b").agg(F.sum("part").alias("overlap")), ["a", "b"], "left").fillna(0, ["overlap"])
 
-    def links(self) -> DataFrame:
-        """Pairs of classes that connect all that are similar enough.
+    def components(self) -> DataFrame:
+        """``(node, root)`` of all classes that similarity links connect; the others have no row.
 
-        A round compares the classes of every list with its least one. Those that don't link with it
-        go on to the next round among themselves, and are also owed a comparison with those that do,
-        where distances allow. Rounds end when few pairs are left, or after ``ROUNDS``; then all
-        pairs of the rest are compared.
+        First the classes of every list are sorted by the size of their sets and each is compared with
+        the next, which joins groups of near copies at the cost of one comparison per row. Then all
+        pairs of a list that no links connect yet are compared.
         """
-        lists, checked, owed = self.lists(), [], []
-        for last in [False] * (ROUNDS - 1) + [True]:
-            leader = F.min(F.struct("class", "n")).over(Window.partitionBy("gram"))
-            led = lists.withColumn("leader", leader).filter("class <> leader.class").select(
-                "gram", "class", "n", F.col("leader.class").alias("a"), F.col("leader.n").alias("n_a"))
-            pairs = led.select("a", F.col("class").alias("b"), "n_a", F.col("n").alias("n_b")).distinct()
-            pairs = stored(self.bounded(pairs), "led")
-            hopeful = _linked(F.col("most"), self.percent)
-            found = stored(self.counted(pairs.filter(hopeful)).select(*_PAIR, "overlap")
-                           .union(pairs.filter(~hopeful).select(*_PAIR, "most")), "led")
-            checked.append(found)
-            # A lower bound of each class's distance from its leader; exact for the linked ones.
-            apart = 1 - F.col("overlap") / (F.col("n_a") + F.col("n_b") - F.col("overlap"))
-            known = found.select("a", F.col("b").alias("class"), apart.alias("apart"),
-                                 _linked(F.col("overlap"), self.percent).alias("joined"))
-            rest = stored(led.select("gram", "class", "n", "a").join(known, ["a", "class"]), "rest")
-            alone = rest.filter("not joined")
-            near = F.col("apart") - F.col("other_apart") <= 1 - self.percent / 100 + 1e-9
-            owed.append(self._across(alone, rest.filter("joined"), near))
-            lists = stored(_shared_lists(alone.select("gram", "class", "n")), "lists")
-            sizes = lists.groupBy("gram").count().agg(F.sum("count"), F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()
-            if last or (sizes[1] or 0) <= FEW_PAIRS * (sizes[0] or 0):
-                break
-        blank = lists.withColumn("apart", F.lit(0.0))
-        owed.append(self._across(blank, blank, F.col("class") < F.col("other")))
-        pairs = stored(self.bounded(reduce(DataFrame.union, owed).distinct()).filter(_linked(F.col("most"), self.percent)), "across")
-        checked.append(self.counted(pairs).select(*_PAIR, "overlap"))
-        return reduce(DataFrame.union, checked).filter(_linked(F.col("overlap"), self.percent)).select("a", "b")
-
-    def _across(self, left: DataFrame, right: DataFrame, allowed: Column) -> DataFrame:
-        """Pairs of one list whose sizes are close enough to link."""
-        right = right.select("gram", F.col("class").alias("other"), F.col("n").alias("other_n"), F.col("apart").alias("other_apart"))
-        sizes = 100 * F.least("n", "other_n") >= self.percent * F.greatest("n", "other_n")
-        first = F.col("class") < F.col("other")
-        return left.join(right, "gram").filter(sizes & allowed).select(
-            F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"),
-            F.when(first, F.col("n")).otherwise(F.col("other_n")).alias("n_a"),
-            F.when(first, F.col("other_n")).otherwise(F.col("n")).alias("n_b")).distinct()
+        lists = self.lists()
+        linked, hopeful = _linked(F.col("overlap"), self.percent), _linked(F.col("most"), self.percent)
+        before = F.lag(F.struct("class", "n")).over(Window.partitionBy("gram").orderBy("n", "class"))
+        chain = lists.withColumn("before", before).filter("before is not null").select(
+            F.col("before.class").alias("a"), F.col("class").alias("b"), F.col("before.n").alias("n_a"), F.col("n").alias("n_b"))
+        chain = stored(self.bounded(chain.filter(self._close(F.col("n_a"), F.col("n_b"))).distinct()).filter(hopeful), "chain")
+        first = stored(self.counted(chain).filter(linked).select("a", "b"), "links")
+        roots = stored(connected_components(first), "roots").withColumnRenamed("node", "class")
+        rest = lists.join(roots, "class", "left").select("gram", "class", "n", F.coalesce("root", "class").alias("root"))
+        pairs = stored(self.bounded(self._across(stored(_shared_lists(rest, "root"), "rest"))).filter(hopeful), "across")
+        return connected_components(first.union(self.counted(pairs).filter(linked).select("a", "b")))
+
+    def _across(self, lists: DataFrame) -> DataFrame:
+        """Pairs of one list that no links connect yet and whose sizes are close enough."""
+        left = lists.select("gram", F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+        right = lists.select("gram", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+        close = self._close(F.col("n_a"), F.col("n_b"))
+        return left.join(right, "gram").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & close).select(*_PAIR).distinct()
+
+    def _close(self, n: Column, other: Column) -> Column:
+        """Whether two sizes allow a link."""
+        return 100 * F.least(n, other) >= self.percent * F.greatest(n, other)
 
 
 def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -253,10 +234,8 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
     words have no n-grams and link with nothing.
     """
     join = _Join(docs, size, percent)
-    first = join.classes.select("class", F.col("doc_id").alias("first"))
-    links = join.links().join(first.select(F.col("class").alias("a"), F.col("first").alias("x")), "a").join(
-        first.select(F.col("class").alias("b"), F.col("first").alias("y")), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    found = connected_components(links)
-    roots = first.join(found.withColumnRenamed("node", "first"), "first", "left").select("class", F.coalesce("root", "first").alias("root"))
-    return (join.sets.join(roots, "class", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("doc_id")).alias("component_id")))
+    classes = join.classes.select("class", "doc_id").join(join.components().withColumnRenamed("node", "class"), "class", "left")
+    classes = classes.select("class", "doc_id", F.coalesce("root", "class").alias("root"))
+    least = classes.groupBy("root").agg(F.min("doc_id").alias("least"))
+    return (join.sets.join(classes.join(least, "root").select("class", "least"), "class", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")))
