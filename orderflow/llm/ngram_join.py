@@ -6,8 +6,8 @@ candidates. The order is cut into fragments; a candidate pair's overlap is count
 on its own and summed per pair.
 
 Groups of copies stay cheap without losing a link. Documents with equal sets form one class, and in
-each list of classes that share an n-gram, neighbours by size are compared first: that joins near
-copies, and only pairs that no links connect yet are compared after it.
+each list of classes that share an n-gram, all are first compared with the most copied one and with
+their neighbour by size: that joins near copies, and only pairs that no links connect yet follow.
 """
 
 from __future__ import annotations
@@ -163,7 +163,7 @@ class _Join:
             _describe(size), "doc_id long, n long, class long, sketch array<long>, wide array<long>, counters binary"), "shingles")
         self.sets = described.filter("doc_id is not null").select("doc_id", "n", "class")
         self.classes = stored(described.filter("n > 0").groupBy("class").agg(
-            F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")), "classes")
+            F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide"), F.count("*").alias("copies")), "classes")
         parts = described.filter("counters is not null").select("counters").coalesce(8).mapInArrow(_summed, "counters binary").collect()
         common = np.sum([np.frombuffer(x[0], np.int64) for x in parts], axis=0, dtype=np.float64)
         levels = np.log2(np.maximum(common / max(common.mean(), 1e-9), 1)).astype(np.uint64)
@@ -197,16 +197,24 @@ class _Join:
     def components(self) -> DataFrame:
         """``(node, root)`` of all classes that similarity links connect; the others have no row.
 
-        First the classes of every list are sorted by the size of their sets and each is compared with
-        the next, which joins groups of near copies at the cost of one comparison per row. Then all
-        pairs of a list that no links connect yet are compared.
+        First the classes of every list are compared with the one that has the most exact copies, which
+        is likely what the others were made from, and with their neighbour by size. That joins groups of
+        near copies at the cost of two comparisons per row. Then all pairs of a list that no links
+        connect yet are compared.
         """
         lists = self.lists()
         linked, hopeful = _linked(F.col("overlap"), self.percent), _linked(F.col("most"), self.percent)
-        before = F.lag(F.struct("class", "n")).over(Window.partitionBy("gram").orderBy("n", "class"))
-        chain = lists.withColumn("before", before).filter("before is not null").select(
-            F.col("before.class").alias("a"), F.col("class").alias("b"), F.col("before.n").alias("n_a"), F.col("n").alias("n_b"))
-        chain = stored(self.bounded(chain.filter(self._close(F.col("n_a"), F.col("n_b"))).distinct()).filter(hopeful), "chain")
+        same = Window.partitionBy("gram")
+        before = F.lag(F.struct("class", "n")).over(same.orderBy("n", "class"))
+        source = F.max(F.struct("copies", "class", "n")).over(same)
+        led = lists.join(self.classes.select("class", "copies"), "class").withColumn("before", before).withColumn("source", source)
+        led = led.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.explode(F.array(
+            "before", F.struct("source.class", "source.n"))).alias("other"))
+        led = led.filter("other.class <> b").select(
+            F.least("other.class", "b").alias("a"), F.greatest("other.class", "b").alias("b"),
+            F.when(F.col("other.class") < F.col("b"), F.col("other.n")).otherwise(F.col("n_b")).alias("n_a"),
+            F.when(F.col("other.class") < F.col("b"), F.col("n_b")).otherwise(F.col("other.n")).alias("n_b"))
+        chain = stored(self.bounded(led.filter(self._close(F.col("n_a"), F.col("n_b"))).distinct()).filter(hopeful), "chain")
         first = stored(self.counted(chain).filter(linked).select("a", "b"), "links")
         roots = stored(connected_components(first), "roots").withColumnRenamed("node", "class")
         rest = lists.join(roots, "class", "left").select("gram", "class", "n", F.coalesce("root", "class").alias("root"))
@@ -214,11 +222,13 @@ class _Join:
         return connected_components(first.union(self.counted(pairs).filter(linked).select("a", "b")))
 
     def _across(self, lists: DataFrame) -> DataFrame:
-        """Pairs of one list that no links connect yet and whose sizes are close enough."""
-        left = lists.select("gram", F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-        right = lists.select("gram", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-        close = self._close(F.col("n_a"), F.col("n_b"))
-        return left.join(right, "gram").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & close).select(*_PAIR).distinct()
+        """Pairs of one list that no links connect yet and whose sizes and folded sketches allow a link."""
+        folded = [F.expr(f"sketch[{i}] ^ sketch[{i + 4}] ^ sketch[{i + 8}] ^ sketch[{i + 12}]").alias(f"fold{i}") for i in range(4)]
+        lists = lists.join(self.classes.select("class", *folded), "class").select("gram", "class", "n", "root", *(f"fold{i}" for i in range(4)))
+        left, right = (lists.toDF("gram", x, f"n_{x}", f"root_{x}", *(f"fold{i}_{x}" for i in range(4))) for x in ("a", "b"))
+        differ = F.expr(" + ".join(f"bit_count(fold{i}_a ^ fold{i}_b)" for i in range(4)))
+        possible = _linked((F.col("n_a") + F.col("n_b") - differ) / 2, self.percent) & self._close(F.col("n_a"), F.col("n_b"))
+        return left.join(right, "gram").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & possible).select(*_PAIR).distinct()
 
     def _close(self, n: Column, other: Column) -> Column:
         """Whether two sizes allow a link."""
