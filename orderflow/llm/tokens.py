@@ -19,6 +19,8 @@ from orderflow.llm.models import kept_in_worker
 from orderflow.llm.words import Words, WordTable, spans, sums, words_of
 
 END_ID = 1
+#: New words are encoded so many at a time, with this sign between them.
+RUN_WORDS, MARK = 1000, "\N{BLACK STAR}"
 
 
 class TokenizerFile:
@@ -49,14 +51,17 @@ class TextEncoder:
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.pool, self.used = np.empty(1 << 16, dtype=np.uint32), 0
         self.table = WordTable(self._encode_words)
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
 
     def _encode_words(self, words: list[bytes]) -> np.ndarray:
         if not self.table.rows:
             self.used = 0
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
+        texts = [w.decode("utf-8", "replace") for w in words]
+        runs = [texts[i:i + RUN_WORDS] for i in range(0, len(texts), RUN_WORDS)]
+        ids = [x for run in runs for x in self._encode_run(run)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+        flat = np.concatenate([np.empty(0, np.uint32), *ids])
         if self.used + len(flat) > len(self.pool):
             self.pool = np.concatenate([self.pool[:self.used], np.empty(self.used + 2 * len(flat), np.uint32)])
         self.pool[self.used:self.used + len(flat)] = flat
@@ -64,6 +69,15 @@ class TextEncoder:
         self.used += len(flat)
         return np.column_stack([starts, lengths])
 
+    def _encode_run(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word: all are encoded as one text, parted by a mark that none of them holds."""
+        text = f" {MARK} ".join(words)
+        if self.mark is None or text.count(MARK) >= len(words):
+            return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self.mark)
+        return [ids[a:b] for a, b in zip([0, *(marks + 1).tolist()], [*marks.tolist(), len(ids)], strict=True)]
+
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``END_ID`` after each, and the bounds of every text's ids."""
         values, codes = self.table.look_up(words)

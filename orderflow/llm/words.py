@@ -116,7 +116,7 @@ class WordTable:
     anew when it holds ``limit`` words, so its memory is bounded.
     """
 
-    def __init__(self, values_of: Callable[[list[bytes]], np.ndarray], limit: int = 400_000):
+    def __init__(self, values_of: Callable[[list[bytes]], np.ndarray], limit: int = 1_000_000):
         self.values_of, self.limit = values_of, limit
         self.rows: dict[int, int] = {}
         self.values: np.ndarray | None = None
