@@ -115,8 +115,8 @@ def epoch_or_iso_timestamp(text) -> Column:
     Digit strings at or above 10^11 are milliseconds, smaller ones seconds.
     """
     t = F.trim(_c(text))
-    number = F.when(t.rlike(r"^\d+(\.\d+)?$"), t.try_cast("decimal(38,6)"))
+    number = F.when(t.rlike(r"^\d{1,20}(\.\d+)?$"), t.try_cast("decimal(38,6)"))
     from_number = (F.when(number >= F.lit(100_000_000_000),
-                          F.timestamp_micros((number * 1000).cast("bigint")))
-                   .otherwise(F.timestamp_micros((number * MICROS_PER_SECOND).cast("bigint"))))
+                          F.timestamp_micros((number * 1000).try_cast("bigint")))
+                   .otherwise(F.timestamp_micros((number * MICROS_PER_SECOND).try_cast("bigint"))))
     return F.when(number.isNotNull(), from_number).otherwise(parse_iso_timestamp(t))

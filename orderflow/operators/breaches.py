@@ -162,7 +162,7 @@ def live_breach_table(evaluation: DataFrame, as_of, order_types=None) -> DataFra
     flat = (_filter_types(evaluation, order_types)
             .select("order_type", "branch_id", "order_id", F.inline(stages))
             .filter(F.col("elapsed_us").isNotNull() & F.col("sla_minutes").isNotNull()))
-    minutes = F.round(F.col("elapsed_us").cast("decimal(38,0)") / F.lit(MICROS_PER_MINUTE), 0).cast("int")
+    minutes = F.expr(f"(elapsed_us + {MICROS_PER_MINUTE // 2}) div {MICROS_PER_MINUTE}").cast("int")
     flat = flat.withColumn("elapsed_minutes", minutes)
     flat = flat.filter(F.col("elapsed_minutes") * 5 >= F.col("sla_minutes") * 4)
     status = F.when(F.col("elapsed_us") > F.col("sla_minutes").cast("bigint") * MICROS_PER_MINUTE,

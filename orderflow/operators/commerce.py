@@ -33,7 +33,7 @@ def in_closed_range(col: Column, start=None, end=None) -> Column:
 
 def mean_2dp(col: Column, total_type: str = "decimal(14,2)") -> Column:
     """Mean of non-null decimals, rounded half-up to 2 places; null if there are none."""
-    return F.round(F.sum(col).cast("decimal(38,2)") / F.count(col), 2).cast(total_type)
+    return F.round(F.sum(col) / F.count(col), 2).cast(total_type)
 
 
 def table_counts(customers: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def daily_average_order_value(orders: DataFrame, start=None, end=None) -> DataFr
     """Per UTC day: order rows, and summed totals over rows rounded half-up to 2 places."""
     o = orders.filter(in_closed_range(F.col("order_date"), start, end))
     n = F.count(F.lit(1))
-    avg = F.round(F.sum("total_amount").cast("decimal(38,2)") / n, 2).cast("decimal(14,2)")
+    avg = F.round(F.sum("total_amount") / n, 2).cast("decimal(14,2)")
     return o.groupBy(utc_date("order_date").alias("day")).agg(n.alias("order_count"), avg.alias("avg_order_value"))
 
 

@@ -91,7 +91,7 @@ def land_pick_headers(picks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _blank_to_null(c: Column) -> Column:
-    t = F.trim(c)
+    t = F.trim(c, F.lit(" \t\n\x0b\f\r"))
     return F.when(t != "", t)
 
 

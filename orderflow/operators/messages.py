@@ -22,15 +22,18 @@ NUMERIC_TEXT = r"^\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*$"
 ORDER_POS = ("kafka_partition", "kafka_offset")
 
 
-def body() -> Column:
-    """The message value parsed as VARIANT (null when it is not JSON)."""
-    return F.try_parse_json(F.col("msg_value"))
+def body(value: Column) -> Column:
+    """The text parsed as VARIANT if it is exactly one JSON object, else null.
 
-
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return (parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
-            & F.rtrim(value).endswith("}") & F.ltrim(value).startswith("{"))
+    The parser ignores whatever follows the first JSON value, so the text is parsed as the first
+    element of an array whose second is the text's checksum. Anything left over, or a bracket that
+    ends the array early, keeps the checksum from standing there.
+    """
+    seal = F.crc32(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), seal.cast("string"), F.lit("]")))
+    first = F.try_variant_get(parsed, "$[0]", "variant")
+    whole = (F.try_variant_get(parsed, "$[1]", "bigint") == seal) & F.schema_of_variant(first).startswith("OBJECT")
+    return F.when(whole, first)
 
 
 def field(path: str, typ: str = "string") -> Column:
@@ -40,8 +43,7 @@ def field(path: str, typ: str = "string") -> Column:
 
 def with_body(messages: DataFrame) -> DataFrame:
     """Attach the parsed body ``_v`` and whether it is a valid JSON object ``_ok``."""
-    m = messages.withColumn("_v", body())
-    return m.withColumn("_ok", F.coalesce(is_json_object(F.col("msg_value"), F.col("_v")), F.lit(False)))
+    return messages.withColumn("_v", body(F.col("msg_value"))).withColumn("_ok", F.col("_v").isNotNull())
 
 
 def dead_letter_reason() -> Column:
@@ -132,7 +134,7 @@ def merge_order_partials(partials: DataFrame) -> DataFrame:
     """Fold order partials into the order table."""
     agg = partials.groupBy("order_id", "order_date").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     return agg.select("order_id", F.col("_first.customer_id").alias("customer_id"),
-                      F.col("_first.total_amount").cast("decimal(10,2)").alias("total_amount"),
+                      F.col("_first.total_amount").try_cast("decimal(10,2)").alias("total_amount"),
                       F.col("_last.status").alias("status"), "order_date")
 
 
@@ -161,7 +163,7 @@ def merge_item_partials(partials: DataFrame) -> DataFrame:
     return exploded.select(
         "order_id", F.col("item_pos").cast("int").alias("item_pos"),
         F.col("item.productId").alias("product_id"), F.col("item.productName").alias("product_name"),
-        F.when(price.rlike(NUMERIC_TEXT), F.round(price.try_cast("decimal(38,10)"), 2)).cast("decimal(10,2)").alias("price"),
+        F.when(price.rlike(NUMERIC_TEXT), F.round(price.try_cast("decimal(38,10)"), 2)).try_cast("decimal(10,2)").alias("price"),
         qty.try_cast("int").alias("quantity"))
 
 
@@ -212,7 +214,7 @@ def merge_payment_partials(partials: DataFrame) -> DataFrame:
            .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
     return agg.select("payment_id", *[F.col(f"_first.{c}").alias(c) for c in PAYMENT_FIRSTS[:5]],
                       F.col("_last.status").alias("status"),
-                      F.col("_first.amount").cast("decimal(10,2)").alias("amount"), "transaction_date").select(
+                      F.col("_first.amount").try_cast("decimal(10,2)").alias("amount"), "transaction_date").select(
         "payment_id", "order_id", "customer_id", "payment_method", "status", "card_type", "last_4_digits",
         "amount", "transaction_date")
 

@@ -17,6 +17,11 @@ def next_version() -> int:
     return time.time_ns() // 1_000_000
 
 
+def holds_nothing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written yet; any other failure is a real one."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_version(df: DataFrame, table_root: str, version: int) -> None:
     """Write ``df`` as version ``version`` of the table; rewriting the same version (a retried
     batch) replaces only that version."""
@@ -31,7 +36,9 @@ def current_version(spark: SparkSession, table_root: str, below: int | None = No
     """
     try:
         versions = spark.read.parquet(table_root)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not holds_nothing(e):
+            raise
         return None
     if below is not None:
         versions = versions.filter(F.col("version") < below)

@@ -15,7 +15,6 @@ from orderflow.operators import breaches as B
 from orderflow.operators import fulfilment as FU
 from orderflow.operators import fulfilment_table as FT
 from orderflow.operators import landing as L
-from orderflow.operators.lookups import checked_lookup
 from orderflow.session import use_job_conf
 from orderflow.sources.tables import Tables
 
@@ -68,15 +67,15 @@ class FulfilmentModel:
 
     @cached_property
     def routes(self) -> DataFrame:
-        """Current route lookup, broadcast after a size check."""
+        """Current route lookup; Spark broadcasts it while it is below its size threshold."""
         raw = self.t.ship_routes
-        return checked_lookup(L.load_routes(raw)[0], bound=raw)
+        return L.load_routes(raw)[0]
 
     @cached_property
     def rules(self) -> DataFrame:
-        """Current limits per order type, broadcast after a size check."""
+        """Current limits per order type; broadcast by Spark like the routes."""
         raw = self.t.sla_rules
-        return checked_lookup(L.current_rules(raw), bound=raw)
+        return L.current_rules(raw)
 
     @cached_property
     def events(self) -> DataFrame:
