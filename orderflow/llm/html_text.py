@@ -118,7 +118,7 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     for i in range(0, len(html or ""), CHUNK_CHARS):
         parser.feed(html[i:i + CHUNK_CHARS])
-    if parser.rawdata.startswith("<!--"):  # a comment that is never closed reaches to the end
+    if re.match("<[!/?a-zA-Z]", parser.rawdata):  # a comment or tag that is never closed reaches to the end
         parser.rawdata = ""
     parser.close()
     parser.end_line()

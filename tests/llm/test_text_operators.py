@@ -44,7 +44,7 @@ def test_main_text_keeps_the_article_alone():
             '<div class="cookie-notice">We use cookies.</div><article><h1>A  title</h1><p>First &amp; <b>bold</b>text\n of some length.'
             '<p>Short.</p><form>Name</form><div id="comments"><p>I disagree.</p></div></article><footer>&copy; us</footer>')
     assert main_text(page) == "A title\nFirst & boldtext of some length.\nShort."
-    assert [main_text(x) for x in (None, "", "<p>", "<!-- x")] == ["", "", "", ""]
+    assert [main_text(x) for x in (None, "", "<p>", "<!-- x", "a <b")] == ["", "", "", "", "a"]
 
 
 def test_token_file_round_trip(spark, tokenizer, tmp_path):
