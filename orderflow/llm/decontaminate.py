@@ -35,8 +35,13 @@ _TABLE = 1 << 16
 
 
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words without case and punctuation; their places are those in ``data``."""
-    return Words(_PLAIN[data], offsets)
+    """Words without case (ASCII and Latin-1 letters) and punctuation; their places are those in ``data``."""
+    plain = _PLAIN[data]
+    # The second bytes of the capitals U+00C0 to U+00DE, which U+00D7 is not one of.
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    second = plain[accented]
+    plain[accented] += np.where((second <= 0x9E) & (second != 0x97), 0x20, 0).astype(np.uint8)
+    return Words(plain, offsets)
 
 
 class _Sampling:
