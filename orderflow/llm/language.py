@@ -34,7 +34,7 @@ def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS) -> dict:
     is ``und``.
     """
     labelled = docs.select("text", "lang").filter("lang is not null and text is not null")
-    sample = bounded_sample(labelled, F.col("text"), fit_rows).coalesce(8)
+    sample = bounded_sample(labelled, F.col("text"), fit_rows).repartition(8)
     counts: dict[str, np.ndarray] = {}
     for lang, found in sample.mapInArrow(_count_grams, "lang string, counts binary").collect():
         counts[lang] = counts.get(lang, 0) + np.frombuffer(found, dtype=np.float64)

@@ -57,9 +57,9 @@ def fit_quality_model(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> dict:
     every score is 0.5.
     """
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).filter("text is not null and label in (0, 1)")
-    counted = bounded_sample(rows, F.col("text"), fit_rows).coalesce(8).mapInArrow(
+    counted = bounded_sample(rows, F.col("text"), fit_rows).mapInArrow(
         _count_features, "mark long, label int, buckets binary, counts binary")
-    found = counted.coalesce(1).mapInArrow(_descend, "vectors binary, output binary").collect()
+    found = counted.repartition(1).mapInArrow(_descend, "vectors binary, output binary").collect()
     vectors = np.frombuffer(found[0][0], np.float32).reshape(BUCKETS + 1, DIMENSIONS)
     return {"vectors": vectors, "output": np.frombuffer(found[0][1], np.float32).reshape(DIMENSIONS + 1, 2),
             "key": uuid.uuid4().hex}
