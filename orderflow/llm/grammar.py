@@ -57,9 +57,10 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _replace(symbols: np.ndarray, pairs: np.ndarray, chosen: np.ndarray, first: int) -> np.ndarray:
-    left, right = np.zeros(1 << 16, dtype=bool), np.zeros(1 << 16, dtype=bool)
-    left[chosen >> 16] = right[chosen & 0xFFFF] = True
-    at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
+    # A table of hashed pairs rules out nearly all others before the exact look-up.
+    table, factor, shift = np.zeros(1 << 20, dtype=bool), np.uint32(0x9E3779B1), np.uint32(12)
+    table[chosen * factor >> shift] = True
+    at = np.flatnonzero(table[pairs * factor >> shift])
     rule = np.searchsorted(chosen, pairs[at])
     hit = chosen[np.minimum(rule, len(chosen) - 1)] == pairs[at]
     at, rule = at[hit], rule[hit]

@@ -104,8 +104,8 @@ def language_scorer(spark, model: dict):
 
 
 def _word_table(model: dict) -> tuple[WordTable, list[str]]:
-    def values_of(words: list[bytes]) -> np.ndarray:
-        grams, bounds = character_grams(words, GRAM_SIZES, BUCKETS)
+    def values_of(words: Words, places: np.ndarray) -> np.ndarray:
+        grams, bounds = character_grams([words.word(i) for i in places], GRAM_SIZES, BUCKETS)
         chances = sums(model["log_probability"][grams], bounds)
         return np.column_stack([chances, np.diff(bounds)]).astype(np.float32)
 

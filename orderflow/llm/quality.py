@@ -139,8 +139,8 @@ def _word_table(model: dict) -> tuple[WordTable, float, float]:
     lean = (model["output"][:, 1] - model["output"][:, 0]).astype(np.float64)
     weights = model["vectors"] @ lean[:-1]
 
-    def values_of(words: list[bytes]) -> np.ndarray:
-        features, bounds = _word_features(words)
+    def values_of(words: Words, places: np.ndarray) -> np.ndarray:
+        features, bounds = _word_features([words.word(i) for i in places])
         return np.column_stack([sums(weights[features], bounds), np.diff(bounds)])
 
     return WordTable(values_of), float(weights[REPEAT]), float(lean[-1])

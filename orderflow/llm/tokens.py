@@ -52,16 +52,14 @@ class TextEncoder:
         self.pool, self.used = np.empty(1 << 16, dtype=np.uint32), 0
         self.table = WordTable(self._encode_words)
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.mark = mark[0] if len(mark) == 1 else None
+        self.mark = mark[0] if len(mark) == 1 else -1
 
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+    def _encode_words(self, words: Words, places: np.ndarray) -> np.ndarray:
         if not self.table.rows:
             self.used = 0
-        texts = [w.decode("utf-8", "replace") for w in words]
-        runs = [texts[i:i + RUN_WORDS] for i in range(0, len(texts), RUN_WORDS)]
-        ids = [x for run in runs for x in self._encode_run(run)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([np.empty(0, np.uint32), *ids])
+        runs = [self._encode_run(words, places[i:i + RUN_WORDS]) for i in range(0, len(places), RUN_WORDS)]
+        flat = np.concatenate([np.empty(0, np.uint32), *(ids for ids, _ in runs)])
+        lengths = np.concatenate([np.empty(0, np.int64), *(counts for _, counts in runs)])
         if self.used + len(flat) > len(self.pool):
             self.pool = np.concatenate([self.pool[:self.used], np.empty(self.used + 2 * len(flat), np.uint32)])
         self.pool[self.used:self.used + len(flat)] = flat
@@ -69,14 +67,22 @@ class TextEncoder:
         self.used += len(flat)
         return np.column_stack([starts, lengths])
 
-    def _encode_run(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word: all are encoded as one text, parted by a mark that none of them holds."""
-        text = f" {MARK} ".join(words)
-        if self.mark is None or text.count(MARK) >= len(words):
-            return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def _encode_run(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in a row, and how many each has: all are encoded as one text, with a mark after each."""
+        begins, sizes = words.starts[places], words.ends[places] - words.starts[places]
+        mark = np.frombuffer(f" {MARK} ".encode(), np.uint8)
+        text = np.empty(int(sizes.sum()) + len(mark) * len(places), np.uint8)
+        ends = np.cumsum(sizes + len(mark)) - len(mark)
+        text[spans(ends - sizes, sizes)] = words.data[spans(begins, sizes)]
+        text[ends[:, None] + np.arange(len(mark))] = mark
+        ids = np.array(self.tokenizer.encode_batch_fast([text.tobytes().decode("utf-8", "replace")], add_special_tokens=False)[0].ids, np.uint32)
         marks = np.flatnonzero(ids == self.mark)
-        return [ids[a:b] for a, b in zip([0, *(marks + 1).tolist()], [*marks.tolist(), len(ids)], strict=True)]
+        if len(marks) == len(places):
+            return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        # A word holds the mark itself, or the vocabulary has no single id for it.
+        own = [x.ids for x in self.tokenizer.encode_batch_fast(
+            [words.word(i).decode("utf-8", "replace") for i in places], add_special_tokens=False)]
+        return np.array([i for x in own for i in x], np.uint32), np.fromiter(map(len, own), np.int64, len(own))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``END_ID`` after each, and the bounds of every text's ids."""

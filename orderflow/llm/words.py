@@ -112,11 +112,11 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class WordTable:
     """Rows of values per distinct word, computed once and kept for later batches.
 
-    ``values_of`` takes distinct words and returns one row of values for each. The table starts
+    ``values_of`` takes words and the places of distinct ones among them; it returns a row for each. The table starts
     anew when it holds ``limit`` words, so its memory is bounded.
     """
 
-    def __init__(self, values_of: Callable[[list[bytes]], np.ndarray], limit: int = 1_000_000):
+    def __init__(self, values_of: Callable[[Words, np.ndarray], np.ndarray], limit: int = 1_000_000):
         self.values_of, self.limit = values_of, limit
         self.rows: dict[int, int] = {}
         self.values: np.ndarray | None = None
@@ -132,7 +132,7 @@ class WordTable:
         if len(new) or self.values is None:
             seen = np.empty(len(keys), dtype=np.int64)
             seen[codes[::-1]] = np.arange(len(codes))[::-1]
-            found = self.values_of([words.word(i) for i in seen[new]])
+            found = self.values_of(words, seen[new])
             used = len(self.rows)
             self._store(found, used)
             rows[new] = np.arange(used, used + len(new))
