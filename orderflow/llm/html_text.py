@@ -2,8 +2,9 @@
 
 The standard library's parser streams a page's events. A line is the text between two block
 boundaries; its ratio is its characters outside links over its tags. Ratios are smoothed with a
-Gaussian kernel and cut at a threshold, which leaves clusters of content lines. The regions that
-hold them, the page's articles where it marks any, give the text, so their short lines stay too.
+Gaussian kernel and cut at a threshold, which leaves clusters of content lines. Each article of the
+page, and all that stands outside articles, is weighed by the content lines it holds; the heavy ones
+give the text. An article is then taken whole, so its short lines stay too.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ CHUNK_CHARS = 1 << 16
 #: Spread of the Gaussian kernel in lines, and the threshold in standard deviations of the smoothed ratios.
 SPREAD = 1.5
 THRESHOLD = 0.5
+#: Articles, and the text outside them, need this share of the other's content characters to be main text too.
+LEAST_SHARE = 0.25
 
 # Elements that run on within a line; br and table cells only part words. All others start a new line.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -113,6 +116,20 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return (smoothed >= min(THRESHOLD * smoothed.std(), smoothed.max())) & (smoothed > 0)
 
 
+def main_regions(content: list[tuple[int, int]]) -> set[int]:
+    """The regions that hold the main text, from the ``(region, characters)`` of all content lines.
+
+    Articles are weighed against the text outside them, not against each other: a page of several
+    articles keeps its short ones, while a teaser beside a long text without an article is dropped.
+    """
+    weights: dict[int, int] = {}
+    for region, chars in content:
+        weights[region] = weights.get(region, 0) + chars
+    outside = weights.get(0, 0)
+    article = max((w for region, w in weights.items() if region), default=0)
+    return {region for region, w in weights.items() if w >= LEAST_SHARE * (outside if region else article)}
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty for null, empty and text-free pages."""
     parser = _Lines()
@@ -125,13 +142,13 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not any(text for text, *_ in lines):
         return ""
-    kept = content_lines(np.array([chars / max(tags, 1) for _, chars, tags, _ in lines]))
-    found = {lines[i][3] for i in np.flatnonzero(kept)}
-    if found - {0}:
-        return "\n".join(text for text, _, _, region in lines if text and region in found - {0})
-    places = np.flatnonzero(kept)
-    within = lines[places[0]:places[-1] + 1] if len(places) else lines
-    return "\n".join(text for text, *_ in within if text)
+    places = np.flatnonzero(content_lines(np.array([chars / max(tags, 1) for _, chars, tags, _ in lines])))
+    if not len(places):
+        return "\n".join(text for text, *_ in lines if text)
+    chosen = main_regions([(lines[i][3], lines[i][1]) for i in places])
+    outside = [i for i in places if lines[i][3] == 0] if 0 in chosen else []
+    return "\n".join(text for i, (text, _, _, region) in enumerate(lines)
+                     if text and region in chosen and (region or outside[0] <= i <= outside[-1]))
 
 
 @F.arrow_udf(T.StringType())

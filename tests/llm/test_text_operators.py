@@ -47,6 +47,18 @@ def test_main_text_keeps_the_article_alone():
     assert [main_text(x) for x in (None, "", "<p>", "<!-- x", "a <b")] == ["", "", "", "", "a"]
 
 
+def test_main_text_is_where_the_dense_lines_are():
+    body = texts(6, 30, 60, seed=20)
+    text = "<div><h2>A title</h2>" + "".join(f"<p>{x}</p>" for x in body) + "</div>"
+    teaser = "<article><h3>Next</h3><p>Another story that has a short paragraph of its own.</p></article>"
+    whole = "\n".join(["A title", *body])
+    assert main_text(f"<body>{text}{teaser}</body>") == main_text(f"<body>{teaser}{text}</body>") == whole
+    # The other way round the article is the main text, and short articles beside long ones stay.
+    article = text.replace("div>", "article>")
+    assert main_text(f"<body>{article}<div><p>Printed on paper.</p></div></body>") == whole
+    assert main_text(f"<body>{article}{teaser}</body>").startswith(whole + "\nNext\nAnother story")
+
+
 def test_token_file_round_trip(spark, tokenizer, tmp_path):
     found = texts(300) + ODD
     grammar.write_token_file(documents(spark, found).repartition(3), tokenizer, str(tmp_path / "f"))
