@@ -79,18 +79,20 @@ class _Sampling:
             at += (mix(word ^ self.seed[step]) & np.uint64(1)).astype(np.int64)
         return key
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(item numbers, places where they would start)`` for every window that shares an item's key."""
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(item numbers, places of the shared word, places where the items would start)`` for every
+        window that shares an item's key."""
         places = np.flatnonzero(self.first[words % np.uint64(_TABLE)])
         if not len(places):
-            return places, places
+            return places, places, places
         keys = self.keys(words, places)
         low, high = np.searchsorted(self.ordered, keys), np.searchsorted(self.ordered, keys, side="right")
         found = np.flatnonzero(high > low)
         items = [self.order[a:b] for a, b in zip(low[found], high[found], strict=True)]
         counts = [len(x) for x in items]
         items = np.concatenate(items) if items else np.empty(0, np.int64)
-        return items, np.repeat(places[found], counts) - self.entries[items]
+        shared = np.repeat(places[found], counts)
+        return items, shared, shared - self.entries[items]
 
 
 def closest_span(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -162,22 +164,21 @@ def _matches(words: Words, items: list[np.ndarray], samplings: list[_Sampling],
     if not len(words) or not items:
         return
     hits = [s.hits(words.hashes) for s in samplings]
-    numbers, places = (np.concatenate(x) for x in zip(*hits, strict=True))
-    texts = np.searchsorted(words.bounds, np.clip(places, 0, len(words) - 1), side="right") - 1
+    numbers, shared, places = (np.concatenate(x) for x in zip(*hits, strict=True))
+    # The shared word tells the text: the item's start may lie before it, if that is missing here.
+    texts = np.searchsorted(words.bounds, shared, side="right") - 1
     done: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for place, item, text in sorted(set(zip(places.tolist(), numbers.tolist(), texts.tolist(), strict=True))):
+    for place, item, doc in sorted(set(zip(places.tolist(), numbers.tolist(), texts.tolist(), strict=True))):
         length = len(items[item])
         spare = int(most_edits * length) + 1
-        # The window may begin in the text before, if the item's own start is missing here.
-        for doc in {text, min(text + 1, len(words.bounds) - 2)}:
-            low, high = max(place - spare, int(words.bounds[doc])), min(place + length + spare, int(words.bounds[doc + 1]))
-            seen = done.setdefault((doc, item), [])
-            if high - low < length - spare or any(a <= place + length // 2 < b for a, b in seen):
-                continue
-            window = words.hashes[low:high]
-            if np.isin(items[item], window).sum() < length - most_edits * length:
-                continue  # each of an item's words that is missing costs an edit
-            edits, a, b = closest_span(items[item], window)
-            if edits <= most_edits * length and (low + a, low + b) not in seen:
-                seen.append((low + a, low + b))
-                yield doc, item, edits, low + a, low + b
+        low, high = max(place - spare, int(words.bounds[doc])), min(place + length + spare, int(words.bounds[doc + 1]))
+        seen = done.setdefault((doc, item), [])
+        if high - low < length - spare or any(a <= place + length // 2 < b for a, b in seen):
+            continue
+        window = words.hashes[low:high]
+        if np.isin(items[item], window).sum() < length - most_edits * length:
+            continue  # each of an item's words that is missing costs an edit
+        edits, a, b = closest_span(items[item], window)
+        if edits <= most_edits * length and (low + a, low + b) not in seen:
+            seen.append((low + a, low + b))
+            yield doc, item, edits, low + a, low + b

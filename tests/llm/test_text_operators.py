@@ -117,6 +117,13 @@ def test_passages_are_found_despite_edits(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(20)}
 
 
+def test_passages_do_not_depend_on_neighbouring_texts(spark):
+    items = texts(10, 20, 40, seed=11)
+    found = [y for x in items for y in ("ba", "", None, x.split(" ", 1)[1])]  # each without its first word
+    rows = decontaminate.find_passages(documents(spark, found).coalesce(1), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in rows) == [(4 * i + 3, i, 1) for i in range(10)]
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(300, 8)).round(2)
     vectors[200:260] = vectors[7]
