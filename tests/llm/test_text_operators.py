@@ -124,6 +124,20 @@ def test_passages_do_not_depend_on_neighbouring_texts(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in rows) == [(4 * i + 3, i, 1) for i in range(10)]
 
 
+def test_short_benchmark_items_are_found(spark):
+    items, found, want = [], [], set()
+    for n in range(1, 11):
+        words = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(words)))
+        # As it is, and with each word replaced in turn, which items of eight words and more allow.
+        for i, copy in enumerate([words, *(words[:i] + ["zzz"] + words[i + 1:] for i in range(n))]):
+            if i == 0 or n >= 8:
+                want.add((len(found), n, min(i, 1)))
+            found.append(f"ba ke. {' '.join(copy).upper()}! li")
+    rows = decontaminate.find_passages(documents(spark, found), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(rows) == len(want) and {(r.doc_id, r.item_id, r.edits) for r in rows} == want
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(300, 8)).round(2)
     vectors[200:260] = vectors[7]
