@@ -25,8 +25,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a recognisable language."""
-    scorer = language.language_scorer(spark, language.fit_language_model(docs))
+    """Drop documents without a letter and those unlike every language that the others are labelled with."""
+    scorer = language.language_scorer(spark, language.fit_language_model(docs), reject_unlikely=True)
     return docs.filter(scorer("text")["lang_pred"] != language.UNKNOWN)
 
 

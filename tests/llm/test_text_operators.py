@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderflow.llm import decontaminate, grammar, language, neighbours, ngram_join, packing, quality, reputation, warc
 from orderflow.llm.html_text import main_text
 from orderflow.llm.tokens import TokenizerFile
@@ -171,6 +172,14 @@ def test_classifiers_on_held_out_rows(spark):
     assert [r[0] for r in spark.createDataFrame([(None,), ("",), ("12 - 4",)], "text string").select(name("text")["lang_pred"]).collect()] == ["und"] * 3
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    known, other = texts(200, 30, 60, seed=12), [x.translate(str.maketrans("aeiou", "yøæwq")) for x in texts(20, 30, 60, seed=13)]
+    odd = [known[0].upper(), f"{known[1]} 7844238401328224", "ba ra.", "12 - 4", None]
+    rows = [(i, x, "aa" if i < 200 else None) for i, x in enumerate(known + odd + other)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(203))
+
+
 def test_longest_rule_then_reputation(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow")]
     urls = ["http://A.example.NET/en/1?x", "http://a.example.net/de", "http://notexample.net", "ftp://bad.org/x#y", "http://good.org/", None, "no address"]
