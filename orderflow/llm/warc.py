@@ -1,8 +1,8 @@
 """WARC archives without repeated payloads.
 
 Pages whose payload another page already has are written as revisit records that name the original
-response. Which page is the original is settled on headers alone: they are shuffled by payload
-digest, and payloads are only joined back by page when the archives are written.
+response. Which page is the original is settled on payload digests alone; pages look it up by
+their digest when the archives are written.
 """
 
 from __future__ import annotations
@@ -33,34 +33,34 @@ def payload_digest(payload: Column) -> Column:
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Per page: ``page_id``, ``payload_bytes``, ``payload_digest`` and ``refers_to``.
+    """``pages`` with ``payload_bytes``, ``payload_digest`` and ``refers_to``, one row for each of theirs.
 
-    ``refers_to`` is the smallest page with an equal payload, null for that page itself and for
-    payloads of fewer than ``least_bytes`` bytes. A null ``html`` is an empty payload.
+    ``refers_to`` is the smallest ``page_id`` with an equal payload, null for rows of that page itself,
+    for payloads that only pages without an id have and for those of fewer than ``least_bytes``
+    bytes. A null ``html`` is an empty payload.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    headers = pages.select("page_id", F.octet_length(payload).cast("long").alias("payload_bytes"),
-                           payload_digest(payload).alias("payload_digest"))
-    originals = (headers.filter(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
+    pages = pages.withColumns({"payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": payload_digest(payload)})
+    originals = (pages.filter(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
                  .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
                  .filter("copies > 1").drop("copies"))
-    return (headers.join(originals, "payload_digest", "left")
-            .select("page_id", "payload_bytes", "payload_digest",
-                    F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("refers_to")))
+    return (pages.join(originals, "payload_digest", "left")
+            .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))).drop("original"))
 
 
 def _record_id(page: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    return F.coalesce(F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
 
 
 def _page(record_id: str | None) -> int | None:
-    return int(record_id[len("<urn:page:"):-1]) if record_id else None
+    return int(record_id[len("<urn:page:"):-1]) if record_id and record_id.startswith("<urn:page:") else None
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Write one record per page (``page_id``, ``url``, ``html``) as gzip-compressed WARC files.
+    """Write one record per row (``page_id``, ``url``, ``html``) as gzip-compressed WARC files.
 
-    Other columns are ignored. Null urls give records without a target address. Archives hold about
+    Other columns are ignored. Null urls give records without a target address, null page ids records
+    under an id of their own; a page id that occurs again gives a record each time. Archives hold about
     ``ARCHIVE_BYTES`` of payload each, or one page.
     """
     pages = pages.select("page_id", "url", "html")
@@ -81,8 +81,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.when(revisit, F.lit(f"WARC-Profile: {IDENTICAL}")),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(body).cast("string")))
-    records = pages.join(resolve_revisits(pages, least_bytes), "page_id")
-    (records.select(F.concat(header, F.lit(END), body).alias("value"))
+    (resolve_revisits(pages, least_bytes).select(F.concat(header, F.lit(END), body).alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path))
 
 

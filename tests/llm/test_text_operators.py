@@ -160,6 +160,14 @@ def test_archives_name_the_original_of_repeated_pages(spark, tmp_path):
     assert found == {1: ("response", None, 0), 2: ("revisit", 1, 0), 3: ("response", None, 20), 9: ("revisit", 3, 20)}
 
 
+def test_archives_hold_a_record_for_every_row(spark, tmp_path):
+    rows = [(None, "a", "<p>x</p>"), (None, "b", "<p>y</p>"), (5, "c", "<p>x</p>"), (5, "d", "<p>z</p>"), (5, "e", "<p>x</p>"), (7, "f", "<p>z</p>")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
+    found = sorted((r.url, r.page_id, r.record_type, r.refers_to) for r in warc.read_archives(spark, str(tmp_path / "w")).collect())
+    assert found == [("a", None, "revisit", 5), ("b", None, "response", None), ("c", 5, "response", None), ("d", 5, "response", None),
+                     ("e", 5, "response", None), ("f", 7, "revisit", 5)]
+
+
 def test_classifiers_on_held_out_rows(spark):
     good, bad = texts(120, seed=4), [" ".join(f"{w}!!" for w in x.split()) for x in texts(120, seed=5)]
     rows = spark.createDataFrame([(i, x, int(i < 120)) for i, x in enumerate(good + bad)] + [(998, None, 1), (999, "", None)], "doc_id long, text string, label int")
