@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.models import bounded_sample, kept_in_worker
+from orderflow.llm.models import bounded_sample, kept_in_worker, with_id
 from orderflow.llm.words import WordTable, Words, character_grams, sums, words_of
 
 UNKNOWN = "und"
@@ -38,8 +38,8 @@ def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS) -> dict:
     blank text add nothing. Without any labelled row the model knows no language and every text
     is ``und``.
     """
-    labelled = docs.select("text", "lang").filter("lang is not null and text is not null")
-    sample = bounded_sample(labelled, F.col("text"), fit_rows).repartition(8)
+    labelled = with_id(docs, "text", "lang").filter("lang is not null and text is not null")
+    sample = bounded_sample(labelled, fit_rows).repartition(8)
     counts: dict[str, np.ndarray] = {}
     for lang, found in sample.mapInArrow(_count_grams, "lang string, counts binary").collect():
         counts[lang] = counts.get(lang, 0) + np.frombuffer(found, dtype=np.float64)

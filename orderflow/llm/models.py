@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEPT: dict[str, tuple[str, object]] = {}
@@ -17,9 +17,18 @@ def kept_in_worker(kind: str, key: str, make: Callable[[], object]) -> object:
     return _KEPT[kind][1]
 
 
-def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
-    """About ``size`` rows (all, if fewer), chosen by a hash of ``key`` and so the same every time."""
+def with_id(rows: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and ``doc_id`` where ``rows`` has one."""
+    return rows.select(*(c for c in rows.columns if c == "doc_id"), *columns)
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows (all, if fewer), chosen by a hash of the whole row and so the same every time.
+
+    With a ``doc_id`` among the columns, copies of a text are chosen one by one, so that a text
+    that many rows share doesn't come in with all of them.
+    """
     total = rows.count()
     if total <= size:
         return rows
-    return rows.filter(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 20)) < int((1 << 20) * size / total))
+    return rows.filter(F.pmod(F.xxhash64(*rows.columns, F.lit("sample")), F.lit(1 << 20)) < int((1 << 20) * size / total))

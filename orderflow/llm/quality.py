@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.models import bounded_sample, kept_in_worker
+from orderflow.llm.models import bounded_sample, kept_in_worker, with_id
 from orderflow.llm.words import WordTable, Words, character_grams, mix, sums, words_of
 
 GRAM_SIZES = (2, 3, 4)
@@ -56,8 +56,8 @@ def fit_quality_model(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> dict:
     model is the same for the same rows. Rows with a null label or text are left out. Without rows
     every score is 0.5.
     """
-    rows = labelled.select("text", F.col("label").cast("int").alias("label")).filter("text is not null and label in (0, 1)")
-    counted = bounded_sample(rows, F.col("text"), fit_rows).mapInArrow(
+    rows = with_id(labelled, "text", "label").withColumn("label", F.col("label").cast("int")).filter("text is not null and label in (0, 1)")
+    counted = bounded_sample(rows, fit_rows).mapInArrow(
         _count_features, "mark long, label int, buckets binary, counts binary")
     found = counted.repartition(1).mapInArrow(_descend, "vectors binary, output binary").collect()
     vectors = np.frombuffer(found[0][0], np.float32).reshape(BUCKETS + 1, DIMENSIONS)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderflow.llm import decontaminate, grammar, language, neighbours, ngram_join, packing, quality, reputation, warc
+from orderflow.llm import decontaminate, grammar, language, models, neighbours, ngram_join, packing, quality, reputation, warc
 from orderflow.llm.html_text import main_text
 from orderflow.llm.tokens import TokenizerFile
 
@@ -180,6 +180,11 @@ def test_classifiers_on_held_out_rows(spark):
     assert [r[0] for r in spark.createDataFrame([(None,), ("",), ("12 - 4",)], "text string").select(name("text")["lang_pred"]).collect()] == ["und"] * 3
 
 
+def test_sample_stays_bounded_when_many_rows_share_a_text(spark):
+    rows = documents(spark, ["ba ra"] * 4000 + texts(4000, seed=14))
+    assert 800 < models.bounded_sample(models.with_id(rows, "text"), 1000).count() < 1200
+
+
 def test_texts_in_no_learned_language_are_dropped(spark):
     known, other = texts(200, 30, 60, seed=12), [x.translate(str.maketrans("aeiou", "yøæwq")) for x in texts(20, 30, 60, seed=13)]
     odd = [known[0].upper(), f"{known[1]} 7844238401328224", "ba ra.", "12 - 4", None]
