@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import decontaminate, grammar, html_text, language, neighbours, ngram_join, packing, quality, reputation, warc
+from orderflow.llm.token_counts import CountingTokenizer, count_tokens
 from orderflow.llm.tokens import TokenizerFile
 from orderflow.session import new_run_dir, use_job_conf
 
 TOKENIZER = "word_bpe_49k.json"
 RULES: list[reputation.Rule] = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 GOOD_QUALITY = 0.7
+#: The tokenizer that documents are counted for, and its model's context.
+COUNTED_TOKENIZER, CONTEXT_TOKENS = "piece_bpe_32k.model", 4096
 #: Rows of an Arrow batch: a few MB of ordinary texts, so that many long ones in a row still fit.
 BATCH_ROWS = "1000"
 
@@ -117,3 +120,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """All places where a document holds a benchmark item, up to a few edits."""
     return decontaminate.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it is longer than the context."""
+    counted = CountingTokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], COUNTED_TOKENIZER))
+    return count_tokens(table(spark, root, "documents"), counted, new_run_dir(spark, "token-counts") + "/cache", CONTEXT_TOKENS)
