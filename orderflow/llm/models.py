@@ -7,14 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEPT: dict[str, tuple[str, object]] = {}
+_KEPT: dict[tuple[str, str], object] = {}
 
 
 def kept_in_worker(kind: str, key: str, make: Callable[[], object]) -> object:
-    """``make()``, kept between the tasks of one Python worker; one object of each kind is held."""
-    if _KEPT.get(kind, ("",))[0] != key:
-        _KEPT[kind] = (key, make())
-    return _KEPT[kind][1]
+    """``make()``, kept between the tasks of one Python worker.
+
+    Only the latest object is held: Spark hands a worker on from stage to stage, and tables of
+    models that are no longer in use would add up.
+    """
+    if (kind, key) not in _KEPT:
+        _KEPT.clear()
+        _KEPT[kind, key] = make()
+    return _KEPT[kind, key]
 
 
 def with_id(rows: DataFrame, *columns: str) -> DataFrame:
