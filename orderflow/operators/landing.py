@@ -17,11 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.snapshots import Store
+
 HEADER_KEYS = ("branch_id", "order_id")
 LINE_KEYS = ("branch_id", "order_id", "line_no")
 PICK_KEYS = ("company", "warehouse", "branch_id", "order_id", "picker")
 CHANGE_ORDER = ("kafka_offset", "journal_seq", "received_at")
 PICK_ORDER = ("kafka_offset", "received_at")
+MESSAGE_KEYS = ("kafka_partition", "kafka_offset")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -162,21 +165,17 @@ def rules_with_overrides(rules: DataFrame, overrides: DataFrame) -> DataFrame:
     return current_rules(rules.unionByName(overrides.select(*rules.columns)))
 
 
-def land_into_table(spark, changes: DataFrame, table_root: str, dead_letter_root: str, keys: Sequence[str],
-                    required: Sequence[str], order: Sequence[str], version: int | None = None) -> DataFrame:
-    """Upsert a batch of change records into the stored current table.
+def land_into_table(store: Store, name: str, changes: DataFrame, keys: Sequence[str], required: Sequence[str],
+                    order: Sequence[str], version: int | None = None) -> DataFrame:
+    """Upsert a batch of change records into the stored current table ``name``.
 
-    The newest version of the table is merged with the batch's good records (latest record per
-    key wins) and written as the next version; records lacking a key part are appended to the
-    dead-letter table under their version. Landing the same records again writes an identical
-    version, so a restart or replay leaves the table unchanged. Returns the new current table.
+    Only the buckets that the batch's keys fall into are merged (latest record per key wins) and written;
+    all others keep their files. Records lacking a key part go to ``<name>_dead_letters``, each once. Both tables
+    become visible together. Landing the same records again changes no row. Returns the new current table.
     """
-    from orderflow.operators import versioned as V
-
-    n = version if version is not None else V.next_version()
     good, bad = split_null_keys(changes, required)
-    current = V.current_version(spark, table_root, below=n)
-    merged = latest_per_key(good, keys, order) if current is None else upsert_latest(current, good, keys, order)
-    V.write_version(merged, table_root, n)
-    V.write_version(bad, dead_letter_root, n)
-    return V.current_version(spark, table_root)
+    change = store.change(version)
+    change.upsert(name, good, keys, lambda stored, new: upsert_latest(stored, new, keys, order))
+    change.upsert(f"{name}_dead_letters", bad, MESSAGE_KEYS, lambda stored, new: stored.unionByName(new).distinct(), buckets=1)
+    change.publish()
+    return store.read(name)

@@ -42,8 +42,13 @@ def field(path: str, typ: str = "string") -> Column:
 
 
 def with_body(messages: DataFrame) -> DataFrame:
-    """Attach the parsed body ``_v`` and whether it is a valid JSON object ``_ok``."""
-    return messages.withColumn("_v", body(F.col("msg_value"))).withColumn("_ok", F.col("_v").isNotNull())
+    """Attach the parsed body ``_v`` and whether it is a valid JSON object ``_ok``.
+
+    The body comes out of a generator, which Spark doesn't copy into the expressions that use it, so
+    each message is parsed once.
+    """
+    parsed = messages.select("*", F.inline(F.array(F.struct(body(F.col("msg_value")).alias("_v")))))
+    return parsed.withColumn("_ok", F.col("_v").isNotNull())
 
 
 def dead_letter_reason() -> Column:
@@ -187,8 +192,8 @@ def order_totals_from_messages(messages: DataFrame) -> DataFrame:
                         lambda acc, x: (acc + line(x)).cast("decimal(38,6)"))
     items_total = F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.round(total, 2))
     return m.select("kafka_partition", "kafka_offset", "order_id",
-                    items_total.cast("decimal(20,2)").alias("items_total"),
-                    F.col("stated_total").cast("decimal(20,2)").alias("stated_total")).withColumn(
+                    items_total.try_cast("decimal(20,2)").alias("items_total"),
+                    F.col("stated_total").try_cast("decimal(20,2)").alias("stated_total")).withColumn(
         "matches", F.col("items_total") == F.col("stated_total"))
 
 

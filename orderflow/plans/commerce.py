@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import commerce as C
 from orderflow.operators import revenue as R
-from orderflow.session import use_job_conf
+from orderflow.operators.messages import land_orders
+from orderflow.operators.snapshots import Store
+from orderflow.session import new_run_dir, use_job_conf
 from orderflow.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
+HISTORY = "revenue_history"
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -158,50 +161,82 @@ def cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
     return R.cumulative_revenue(_t(spark, root).shop_orders)
 
 
-def revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+def write_revenue_history(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Backfill the revenue history into the store at ``out_dir`` and read it back."""
+    store = Store(spark, out_dir)
+    change = store.change()
+    change.upsert(HISTORY, cumulative_revenue(spark, root), ["customer_id"], lambda stored, new: new)
+    return store.read(HISTORY, change.publish())
+
+
+def revenue_history_update(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored revenue history up to date with orders that only the order messages know.
+
+    The store at ``out_dir`` is filled from the landed orders if it has no history yet. New orders may be
+    backdated; they correct every later total of their customers, and only those customers' buckets are
+    written. Returns the whole history with what became of each row.
+    """
+    t = _t(spark, root)
+    store = Store(spark, out_dir or new_run_dir(spark, "revenue-history"))
+    before = store.read(HISTORY)
+    if before is None:
+        before = write_revenue_history(spark, root, store.root)
+    landed = t.shop_orders.select("order_id", "order_date").distinct()
+    arrived = land_orders(t.topic_messages).join(landed, ["order_id", "order_date"], "left_anti")
+    change = store.change()
+    change.upsert(HISTORY, arrived, ["customer_id"], R.add_orders)
+    return R.history_changes(before, store.read(HISTORY, change.publish()))
+
+
+def _history(spark: SparkSession, root: str, stored_in: str | None) -> DataFrame:
+    """The revenue history that a report reads: the stored one, or else one worked out for it."""
+    return cumulative_revenue(spark, root) if stored_in is None else Store(spark, stored_in).read(HISTORY)
+
+
+def revenue_summary(spark: SparkSession, root: str, stored_in: str | None = None) -> DataFrame:
     """Distinct customers, rows, first and last time and summed snapshots of the revenue history."""
-    return R.revenue_summary(cumulative_revenue(spark, root))
+    return R.revenue_summary(_history(spark, root, stored_in))
 
 
-def top_customers_by_revenue(spark: SparkSession, root: str, n: int = 10, start=None, end=None) -> DataFrame:
+def top_customers_by_revenue(spark: SparkSession, root: str, n: int = 10, start=None, end=None, stored_in: str | None = None) -> DataFrame:
     """Customers with the highest running revenue, with their snapshot counts."""
-    return R.top_customers_by_revenue(cumulative_revenue(spark, root), n, start, end)
+    return R.top_customers_by_revenue(_history(spark, root, stored_in), n, start, end)
 
 
-def revenue_kpis(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+def revenue_kpis(spark: SparkSession, root: str, start=None, end=None, stored_in: str | None = None) -> DataFrame:
     """Snapshot rows, distinct customers and largest running total in a closed range."""
-    return R.revenue_kpis(cumulative_revenue(spark, root), start, end)
+    return R.revenue_kpis(_history(spark, root, stored_in), start, end)
 
 
-def revenue_over_time(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+def revenue_over_time(spark: SparkSession, root: str, start=None, end=None, stored_in: str | None = None) -> DataFrame:
     """Sum of running-total snapshots per exact time, in time order."""
-    return R.revenue_over_time(cumulative_revenue(spark, root), start, end)
+    return R.revenue_over_time(_history(spark, root, stored_in), start, end)
 
 
-def customer_revenue_details(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+def customer_revenue_details(spark: SparkSession, root: str, start=None, end=None, stored_in: str | None = None) -> DataFrame:
     """Per customer the largest and smallest running total, snapshot count and first and last time."""
-    return R.customer_revenue_details(cumulative_revenue(spark, root), start, end)
+    return R.customer_revenue_details(_history(spark, root, stored_in), start, end)
 
 
 def customer_revenue_series(spark: SparkSession, root: str, customer_id: str | None = None,
-                            start=None, end=None) -> DataFrame:
+                            start=None, end=None, stored_in: str | None = None) -> DataFrame:
     """Running-total snapshots of one customer or all, in time order."""
-    return R.customer_revenue_series(cumulative_revenue(spark, root), customer_id, start, end)
+    return R.customer_revenue_series(_history(spark, root, stored_in), customer_id, start, end)
 
 
-def latest_revenue(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+def latest_revenue(spark: SparkSession, root: str, n: int = 100, stored_in: str | None = None) -> DataFrame:
     """The newest running-total snapshots."""
-    return R.latest_revenue(cumulative_revenue(spark, root), n)
+    return R.latest_revenue(_history(spark, root, stored_in), n)
 
 
-def daily_revenue_snapshots(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+def daily_revenue_snapshots(spark: SparkSession, root: str, n: int = 30, stored_in: str | None = None) -> DataFrame:
     """Summed snapshots per UTC day for the newest days that have any."""
-    return R.daily_revenue_snapshots(cumulative_revenue(spark, root), n)
+    return R.daily_revenue_snapshots(_history(spark, root, stored_in), n)
 
 
-def encode_revenue_messages(spark: SparkSession, root: str) -> DataFrame:
+def encode_revenue_messages(spark: SparkSession, root: str, stored_in: str | None = None) -> DataFrame:
     """The revenue history as key/value JSON messages keyed by customer."""
-    return R.encode_revenue_messages(cumulative_revenue(spark, root))
+    return R.encode_revenue_messages(_history(spark, root, stored_in))
 
 
 def orders_over_time(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

@@ -4,6 +4,8 @@ Means are computed from exact integer cents so that half-up rounding to 2 places
 disturbed by binary floating point.
 """
 
+from orderflow.plans.ingest_sql import LAND_SHOP_ORDERS_SQL
+
 
 def _mean_2dp(col: str, typ: str = "DECIMAL(14,2)") -> str:
     s = f"CAST(sum(CAST({col} * 100 AS HUGEINT)) AS HUGEINT)"
@@ -123,3 +125,17 @@ LATEST_REVENUE_SQL = REVENUE_CTE + "SELECT time, customer_id, total_revenue FROM
 DAILY_REVENUE_SNAPSHOTS_SQL = REVENUE_CTE + (f"SELECT {_day('time')} AS day, CAST(sum(total_revenue) AS DECIMAL(38,2)) AS snapshot_sum, "
                                              "count(*) AS snapshot_rows FROM rev GROUP BY ALL ORDER BY day DESC LIMIT 30")
 ORDERS_OVER_TIME_SQL = "SELECT order_date, count(*) AS order_count FROM shop_orders GROUP BY order_date"
+
+REVENUE_HISTORY_UPDATE_SQL = f"""WITH stored AS ({CUMULATIVE_REVENUE_SQL}),
+landed AS ({LAND_SHOP_ORDERS_SQL}),
+every AS (
+  SELECT customer_id, order_date, total_amount FROM shop_orders
+  UNION ALL
+  SELECT customer_id, order_date, total_amount FROM landed l
+  WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id AND o.order_date = l.order_date)),
+per_time AS (
+  SELECT customer_id, order_date AS time, sum(total_amount) AS amount FROM every
+  WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL GROUP BY ALL),
+totals AS (SELECT time, customer_id, CAST(sum(amount) OVER (PARTITION BY customer_id ORDER BY time) AS DECIMAL(20,2)) AS total_revenue FROM per_time)
+SELECT t.*, CASE WHEN s.time IS NULL THEN 'new' WHEN s.total_revenue <> t.total_revenue THEN 'corrected' ELSE 'same' END AS change
+FROM totals t LEFT JOIN stored s ON s.customer_id = t.customer_id AND s.time = t.time"""

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the upkeep jobs."""
 
-from orderflow.plans.fulfilment_sql import MODEL_CTES, _EVENT_TS
+from orderflow.plans.fulfilment_sql import MODEL_CTES, REPORT_CTES, _EVENT_TS
 
 
 def _nn(table: str, label: str, keys: list[str]) -> str:
@@ -50,3 +50,9 @@ CONFORM_TO_MANIFEST_SQL = """SELECT branch_id, order_id, customer_no, type_code,
   received_at FROM order_headers"""
 
 FILTER_REPORT_SQL = "SELECT * FROM shop_orders"
+
+BREACH_ROLLUP_TABLES_SQL = "WITH" + REPORT_CTES + """
+SELECT CASE stage WHEN 'pick' THEN 'sla_pick_status_5min_mv' WHEN 'stage_started' THEN 'sla_stage_started_status_5min_mv'
+                  WHEN 'stage_complete' THEN 'sla_stage_status_5min_mv' ELSE 'sla_ship_status_5min_mv' END AS table_name,
+       bucket, order_type, breach_scope, sla_status, count(*) AS order_count
+FROM stg GROUP BY ALL"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import messages as M
-from orderflow.streaming.common import read_log, run_available, write_batch
+from orderflow.streaming.common import first_number, newest_batch, read_log, run_available, write_batch
 
 TOPIC_TABLES = {
     "customers": [("shop_customers", M.customer_partials, M.merge_customer_partials)],
@@ -25,12 +25,15 @@ TOPIC_TABLES = {
 }
 
 
-def _sink(root: str, topic: str):
+def _sink(spark: SparkSession, root: str, topic: str, checkpoint: str):
+    dead_letter_log = os.path.join(root, "dead_letters", topic)
+    logs = {table: os.path.join(root, "logs", table) for table, _, _ in TOPIC_TABLES[topic]}
+    first = first_number(spark, checkpoint, lambda: newest_batch(spark, dead_letter_log, *logs.values()))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, dead = M.split_dead_letters(batch)
-        write_batch(dead, os.path.join(root, "dead_letters", topic), batch_id)
+        write_batch(M.split_dead_letters(batch)[1], dead_letter_log, first + batch_id)
         for table, partials, _ in TOPIC_TABLES[topic]:
-            write_batch(partials(batch), os.path.join(root, "logs", table), batch_id)
+            write_batch(partials(batch), logs[table], first + batch_id)
     return handle
 
 
@@ -38,9 +41,10 @@ def start_commerce_ingest(messages: DataFrame, root: str) -> list:
     """Start one streaming query per shop topic, each with its own checkpoint under ``root``."""
     queries = []
     for topic in TOPIC_TABLES:
+        checkpoint = os.path.join(root, "checkpoints", topic)
         q = (messages.filter(F.col("topic") == topic).writeStream
-             .foreachBatch(_sink(root, topic))
-             .option("checkpointLocation", os.path.join(root, "checkpoints", topic))
+             .foreachBatch(_sink(messages.sparkSession, root, topic, checkpoint))
+             .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         queries.append(q)
     return queries
@@ -57,9 +61,9 @@ def landed_table(spark: SparkSession, root: str, table: str, sample: DataFrame)
 
 
 def dead_letters(spark: SparkSession, root: str, topic: str, sample: DataFrame) -> DataFrame:
-    """Dead-letter messages of one topic written by the stream so far."""
+    """Dead-letter messages of one topic written by the stream so far, each once however often it was read."""
     schema = M.split_dead_letters(sample.limit(0))[1].schema
-    return read_log(spark, os.path.join(root, "dead_letters", topic), schema).drop("batch_id")
+    return read_log(spark, os.path.join(root, "dead_letters", topic), schema).drop("batch_id").distinct()
 
 
 def run_commerce_ingest(spark: SparkSession, messages: DataFrame, static_sample: DataFrame, root: str) -> DataFrame:

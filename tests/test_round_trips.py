@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from oracle import spark_rows
-from orderflow.plans import commerce, maintenance
+from orderflow.operators.snapshots import Store
+from orderflow.plans import commerce, fulfilment, maintenance
 from orderflow.plans.model import FulfilmentModel
 from orderflow.sources.schemas import TABLES
 from orderflow.sources.tables import read_table
@@ -48,13 +49,24 @@ def test_stage_history_from_events_brute_force(spark, odd):
 
 def test_refreshed_rollup_tables_equal_the_rollup(spark, sf0001, tmp_path):
     out = str(tmp_path / "rollups")
-    maintenance.refresh_rollups(spark, sf0001, out_dir=out, as_of="2026-03-20 00:00:00", version=1)
-    summary = {r.table_name: r.row_count for r in maintenance.refresh_rollups(spark, sf0001, out_dir=out, version=2).collect()}
+    maintenance.refresh_rollups(spark, sf0001, out_dir=out, as_of="2026-03-20 00:00:00")
+    summary = {r.table_name: r.row_count for r in maintenance.refresh_rollups(spark, sf0001, out_dir=out).collect()}
     m = FulfilmentModel(spark, sf0001)
     rollup = m.rollup
-    for stage in ["pick", "stage_started", "stage_complete", "ship"]:
-        written = maintenance.current_table(spark, out, f"breach_rollup_{stage}")
+    for stage, name in maintenance.ROLLUP_TABLES.items():
+        written = Store(spark, out).read(name)
         want = rollup.filter(F.col("stage") == stage).drop("stage")
         assert sorted(map(str, spark_rows(written.select(*want.columns)))) == sorted(map(str, spark_rows(want)))
-        assert summary[f"breach_rollup_{stage}"] == want.count()
+        assert summary[name] == want.count()
     assert summary["fulfilment_metrics"] == m.fulfilment_core.count()
+    trend = maintenance.stored_breach_trend(spark, out, stage="ship", scopes=["HISTORICAL"])
+    assert spark_rows(trend) == spark_rows(fulfilment.breach_trend(spark, sf0001, stage="ship", scopes=["HISTORICAL"]))
+
+
+def test_a_refresh_without_breaches_empties_the_tables(spark, sf0001, tmp_path):
+    from tables import rules_rows, write_root
+    quiet = write_root(spark, tmp_path / "quiet", {"sla_rules": rules_rows()})
+    out = str(tmp_path / "rollups")
+    assert maintenance.breach_rollup_tables(spark, sf0001, out_dir=out).count() > 0
+    assert maintenance.breach_rollup_tables(spark, quiet, out_dir=out).count() == 0
+    assert maintenance.stored_breach_trend(spark, out).count() == 0

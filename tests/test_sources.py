@@ -65,8 +65,8 @@ def test_refresh_after_each_landing_batch(spark, sf0001, tmp_path):
     changes = spark.readStream.schema(ORDER_HEADERS).parquet(f"{sf0001}/order_headers.parque[t]")
     out = str(tmp_path / "rollups")
     run_available(start_refresh_after_batches(spark, sf0001, changes, out, str(tmp_path / "ck")))
-    from orderflow.plans.maintenance import current_table
-    metrics = current_table(spark, out, "fulfilment_metrics")
+    from orderflow.operators.snapshots import Store
+    metrics = Store(spark, out).read("fulfilment_metrics")
     assert metrics.count() == FulfilmentModel(spark, sf0001).fulfilment_core.count()
 
 

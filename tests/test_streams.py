@@ -4,7 +4,9 @@ Each test splits a table of the odd-rows copy into several files (one per Kafka
 order) so that a file stream with one file per trigger sees several batches.
 """
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -108,7 +110,6 @@ def test_fulfilment_refresh_over_batches(spark, odd, tmp_path):
 
 
 def test_revenue_history_is_stamped_after_start(spark, odd, tmp_path):
-    import datetime as dt
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
     src = str(tmp_path / "msgs")
     split_by_partition(spark, odd, "topic_messages", src)
@@ -122,17 +123,43 @@ def test_revenue_history_is_stamped_after_start(spark, odd, tmp_path):
     assert min(r.time for r in rows) >= started
 
 
-def test_running_revenue_orders_across_arrow_chunks(spark, odd, tmp_path):
-    src = str(tmp_path / "msgs")
+def test_running_revenue_is_summed_over_slices_and_batches(spark):
+    # made-up amounts: one customer holds most of the messages
+    rows = [(p, o, "hot" if o % 5 else f"c{o % 3}", f"{(o * 7 + p) % 90 - 20}.25") for p in range(2) for o in range(60)]
+    amounts = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, customer_id string, amount string")
+    amounts = amounts.withColumn("amount", F.col("amount").cast("decimal(28,2)")).repartition(5)
+    totals = spark.createDataFrame([("hot", 1000)], "customer_id string, total int")
+    got = {(r[0], r[1]): r[3] for r in SR.running_revenue(amounts, totals, slice_offsets=7).collect()}
+    want, seen = {}, {"hot": 1000}
+    for p, o, c, a in rows:
+        seen[c] = seen.get(c, 0) + Decimal(a)
+        want[p, o] = seen[c]
+    assert got == want
+
+
+def test_very_large_order_totals_stop_no_job(spark, tmp_path):
+    from orderflow.operators.messages import order_totals_from_messages
+    # made-up order messages, one with a total and a price of twenty digits
+    body = '{"orderId":"o%d","customerId":"c","orderDate":"2026-03-01T00:00:00Z","totalAmount":%s,"items":[{"price":%s,"quantity":3}]}'
+    rows = [("orders", 0, i, dt.datetime(2026, 3, 1), "c", body % (i, x, x)) for i, x in enumerate(["5.5", "9" * 20, "9" * 30, "1"])]
+    path = str(tmp_path / "msgs")
+    spark.createDataFrame(rows, TOPIC_MESSAGES).coalesce(1).write.parquet(path)
+    out = SR.run_running_revenue(spark, stream_of(spark, path, TOPIC_MESSAGES), str(tmp_path / "rev"), str(tmp_path / "ckpt"))
+    assert [(r.kafka_offset, r.total_revenue) for r in out.orderBy("kafka_offset").collect()] == [(0, Decimal("5.5")), (1, None), (3, None)]
+    totals = order_totals_from_messages(spark.read.parquet(path)).orderBy("kafka_offset").collect()
+    assert len(totals) == 4 and totals[0].items_total == Decimal("16.5") and totals[1].stated_total is None
+
+
+def test_shop_streams_that_start_over_lose_and_double_nothing(spark, odd, tmp_path):
+    sample = read_table(spark, odd, "topic_messages")
+    src, run = str(tmp_path / "msgs"), tmp_path / "run"
     split_by_partition(spark, odd, "topic_messages", src)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    try:
-        out = SR.run_running_revenue(spark, spark.readStream.schema(TOPIC_MESSAGES).parquet(src),
-                                     str(tmp_path / "rev"), str(tmp_path / "ckpt"))
-        assert_same(out.select("kafka_partition", "kafka_offset", "customer_id", "total_revenue"), odd,
-                    stream_jobs_sql.RUNNING_REVENUE_STREAM_SQL)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    first = spark_rows(SC.run_commerce_ingest(spark, stream_of(spark, src, TOPIC_MESSAGES), sample, str(run)))
+    (run / "checkpoints").rename(run / "old-checkpoints")
+    batches = spark.read.parquet(str(run / "logs" / "shop_orders")).select("batch_id").distinct().count()
+    again = spark_rows(SC.run_commerce_ingest(spark, stream_of(spark, src, TOPIC_MESSAGES), sample, str(run)))
+    assert _sorted(first) == _sorted(again)
+    assert spark.read.parquet(str(run / "logs" / "shop_orders")).select("batch_id").distinct().count() == 2 * batches
 
 
 def test_compacted_log_equals_folded_log(spark, odd, tmp_path):
@@ -151,15 +178,20 @@ def test_compacted_log_equals_folded_log(spark, odd, tmp_path):
 
 def test_streamed_landing_equals_batch_landing(spark, odd, tmp_path):
     from orderflow.operators import landing as L
-    from orderflow.operators.versioned import current_version
+    from orderflow.operators.snapshots import Store
     from orderflow.streaming.landing import start_landing
-    src = str(tmp_path / "lines")
+    src, store = str(tmp_path / "lines"), Store(spark, str(tmp_path / "store"))
     split_by_partition(spark, odd, "order_lines", src)
-    table, dead = str(tmp_path / "lines_table"), str(tmp_path / "dead")
-    run_available(start_landing(spark, stream_of(spark, src, ORDER_LINES), table, dead, L.LINE_KEYS, L.LINE_KEYS,
-                                L.CHANGE_ORDER, str(tmp_path / "ckpt")))
-    got = current_version(spark, table)
-    assert _sorted(spark_rows(got)) == _sorted(spark_rows(L.land_order_lines(read_table(spark, odd, "order_lines"))[0]))
+    want = _sorted(spark_rows(L.land_order_lines(read_table(spark, odd, "order_lines"))[0]))
+
+    def run(checkpoint):
+        run_available(start_landing(stream_of(spark, src, ORDER_LINES), store, "lines", L.LINE_KEYS, L.LINE_KEYS,
+                                    L.CHANGE_ORDER, str(tmp_path / checkpoint)))
+        return store.version()
+    before = run("first")
+    assert _sorted(spark_rows(store.read("lines"))) == want
+    # A stream that starts over lands where readers look, and changes nothing.
+    assert run("second") > before and _sorted(spark_rows(store.read("lines"))) == want
 
 
 def test_streamed_metrics_equal_batch_decoding(spark, odd, tmp_path):

@@ -104,30 +104,38 @@ def test_insert_if_absent_and_delete_keys(spark):
     assert sorted(r.v for r in kept.collect()) == ["dup", "dup-null"]
 
 
-def test_landing_into_stored_table_is_replay_safe(spark, odd, tmp_path):
+def _as_text(df):
     from oracle import spark_rows
+    return sorted(map(str, spark_rows(df)))
+
+
+def test_landing_into_stored_table_is_replay_safe(spark, odd, tmp_path):
     from orderflow.operators import landing as L
+    from orderflow.operators.snapshots import Store
     raw = read_table(spark, odd, "order_headers")
-    table, dead = str(tmp_path / "headers"), str(tmp_path / "dead")
+    store = Store(spark, str(tmp_path))
+
+    def land(rows, version=None):
+        return L.land_into_table(store, "headers", rows, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version)
     first, rest = raw.filter(F.col("kafka_partition") == 0), raw.filter(F.col("kafka_partition") != 0)
-    L.land_into_table(spark, first, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=1)
-    after = L.land_into_table(spark, rest, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=2)
-    replayed = L.land_into_table(spark, raw, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=3)
-    expected = sorted(map(str, spark_rows(L.land_order_headers(raw)[0])))
-    assert sorted(map(str, spark_rows(after))) == expected
-    assert sorted(map(str, spark_rows(replayed))) == expected
+    land(first, 1)
+    expected = _as_text(L.land_order_headers(raw)[0])
+    assert _as_text(land(rest, 2)) == expected
+    assert _as_text(land(rest, 2)) == expected  # run again after a failure
+    assert _as_text(land(raw)) == expected
+    assert store.version() > 2
 
 
-def test_rerun_of_a_landing_version_reads_its_predecessor(spark, odd, tmp_path):
-    from oracle import spark_rows
+def test_records_without_a_key_land_once_in_the_dead_letters(spark, odd, tmp_path):
     from orderflow.operators import landing as L
-    raw = read_table(spark, odd, "order_headers")
-    table, dead = str(tmp_path / "headers"), str(tmp_path / "dead")
-    first, rest = raw.filter(F.col("kafka_partition") == 0), raw.filter(F.col("kafka_partition") != 0)
-    L.land_into_table(spark, first, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=1)
-    L.land_into_table(spark, rest, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=2)
-    rerun = L.land_into_table(spark, rest, table, dead, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER, version=2)
-    assert sorted(map(str, spark_rows(rerun))) == sorted(map(str, spark_rows(L.land_order_headers(raw)[0])))
+    from orderflow.operators.snapshots import Store
+    # made-up rows: two of the records lose their order id
+    raw = read_table(spark, odd, "order_headers").limit(6).withColumn("order_id", F.when(F.col("kafka_offset") % 3 > 0, F.col("order_id")))
+    bad = raw.filter("order_id is null").distinct().count()
+    store = Store(spark, str(tmp_path))
+    for _ in range(2):
+        L.land_into_table(store, "headers", raw, L.HEADER_KEYS, L.HEADER_KEYS, L.CHANGE_ORDER)
+    assert bad and store.read("headers_dead_letters").count() == bad
 
 
 def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
