@@ -44,6 +44,19 @@ def decode_packed_date(packed) -> Column:
     return F.when(ok, F.try_to_date(F.lpad(p.cast("string"), 8, "0"), "MMddyyyy"))
 
 
+def decode_order_date(packed) -> Column:
+    """Decode an order date packed in either form the order system writes, told apart by length.
+
+    Seven or eight digits are ``MMDDYYYY``, up to five are ``yyDDD``: a year from 2000 and the day of the year
+    (26060 is 2026-03-01). Leading zeros may be lost. Null for anything else and for impossible dates.
+    """
+    p = _c(packed)
+    year, day = 2000 + F.floor(p / 1000), p % 1000
+    date = F.date_add(F.make_date(year.cast("int"), F.lit(1), F.lit(1)), (day - 1).cast("int"))
+    return (F.when((p >= 1_000_000) & (p <= 99_999_999), decode_packed_date(p))
+            .when((p >= 0) & (p <= 99_999) & (day >= 1) & (F.year(date) == year), date))
+
+
 def micros(ts) -> Column:
     """Epoch microseconds of a timestamp."""
     return F.unix_micros(_c(ts))

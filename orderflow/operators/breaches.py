@@ -39,7 +39,8 @@ def as_of_literal(as_of) -> Column:
     return F.lit(as_of)
 
 
-def _realtime_state(start: str, end: str, limit: str, now: Column) -> Column:
+def realtime_state(start: str, end: str, limit: str, now: Column) -> Column:
+    """State at ``now`` of a stage that has begun and not ended; null for all others."""
     open_stage = F.col(start).isNotNull() & F.col(end).isNull()
     return F.when(open_stage, breach_state(micros(now) - micros(start), F.col(limit)))
 
@@ -58,7 +59,7 @@ def breach_report(evaluation: DataFrame, as_of) -> DataFrame:
     now = as_of_literal(as_of)
     scopes = F.array(
         F.struct(F.lit(REALTIME).alias("breach_scope"),
-                 *[_realtime_state(s, e, l, now).alias(c) for (_, s, e, l), c in zip(STAGES, STATE_COLUMNS)]),
+                 *[realtime_state(s, e, l, now).alias(c) for (_, s, e, l), c in zip(STAGES, STATE_COLUMNS)]),
         F.struct(F.lit(HISTORICAL).alias("breach_scope"),
                  *[_historical_state(s, e, l).alias(c) for (_, s, e, l), c in zip(STAGES, STATE_COLUMNS)]),
     )

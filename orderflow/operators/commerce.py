@@ -267,3 +267,42 @@ def orders_over_time(orders: DataFrame, start=None, end=None) -> DataFrame:
     """Order rows per exact order time in a closed range."""
     return (orders.filter(in_closed_range(F.col("order_date"), start, end))
             .groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")))
+
+
+def daily_kpis(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per UTC day: orders, completed orders, customers, order value and payment revenue.
+
+    Each side is reduced to one row per day before they meet. A day with only one kind of row has zeros for
+    the other, and no average without orders.
+    """
+    ordered = orders.groupBy(utc_date("order_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.count_if(F.col("status") == COMPLETED).alias("completed_count"),
+        F.countDistinct("customer_id").alias("customer_count"), F.sum("total_amount").alias("order_total"))
+    paid = payments.groupBy(utc_date("transaction_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum(F.when(F.col("status") == COMPLETED, F.col("amount"))).alias("payment_revenue"))
+
+    def money(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("decimal(20,2)")
+
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("order_count", "completed_count", "customer_count")]
+    average = F.when(F.col("order_count") > 0, F.round(money("order_total") / F.col("order_count"), 2).cast("decimal(14,2)"))
+    return ordered.join(paid, "day", "full").select(
+        "day", *counts, money("order_total").alias("order_total"), average.alias("avg_order_value"),
+        F.coalesce("payment_count", F.lit(0)).alias("payment_count"), money("payment_revenue").alias("payment_revenue"))
+
+
+def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order's total next to its completed payments, and payments whose order is unknown.
+
+    Of rows with one order id the latest counts. Payments are summed per order before the join.
+    """
+    latest = orders.groupBy("order_id").agg(F.max(F.struct("order_date", "status", "total_amount")).alias("latest"))
+    paid = payments.filter((F.col("status") == COMPLETED) & F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("paid_total"))
+    total = F.col("latest.total_amount")
+    rows = latest.join(paid, "order_id", "full").withColumns({
+        "payment_count": F.coalesce("payment_count", F.lit(0)), "paid_total": F.coalesce("paid_total", F.lit(0)).cast("decimal(20,2)")})
+    state = (F.when(F.col("latest").isNull(), "no_order").when(F.col("payment_count") == 0, "unpaid").when(total.isNull(), "unknown")
+             .when(F.col("paid_total") < total, "underpaid").when(F.col("paid_total") > total, "overpaid").otherwise("paid"))
+    return rows.select("order_id", F.col("latest.status").alias("order_status"), total.alias("order_total"),
+                       "payment_count", "paid_total", state.alias("state"))

@@ -123,6 +123,12 @@ def current_rules(rules: DataFrame) -> DataFrame:
         "pack_sla_minutes", "ship_sla_minutes", "rules", "updated_at")
 
 
+def first_rules(rules: DataFrame) -> DataFrame:
+    """First revision of each order type's limits."""
+    rest = [c for c in rules.columns if c not in ("order_type", "updated_at")]
+    return rules.groupBy("order_type").agg(F.min(F.struct("updated_at", *rest)).alias("_first")).select("order_type", "_first.*")
+
+
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str],
                      order: Sequence[str]) -> DataFrame:
     """Add only rows whose key is not yet in ``target``; among new rows of one key keep the

@@ -112,6 +112,10 @@ class Change:
         table = self.before.get(name)
         return None if table is None else self.store._rows(table, table.paths)
 
+    def written(self, name: str) -> DataFrame:
+        """A table as this change leaves it, for further tables that are made from it."""
+        return self.store._rows(self.after[name], self.after[name].paths)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write a table anew, whatever it held before."""
         path = os.path.join("tables", name, f"version={self.number}")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators import commerce as C
+from orderflow.operators import messages as M
 from orderflow.operators import revenue as R
-from orderflow.operators.messages import land_orders
 from orderflow.operators.snapshots import Store
 from orderflow.session import new_run_dir, use_job_conf
 from orderflow.sources.tables import Tables
@@ -155,6 +156,27 @@ def order_item_details(spark: SparkSession, root: str, order_id: str | None = No
     return C.order_item_details(t.shop_orders, t.shop_customers, t.shop_order_items, order_id)
 
 
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders unpaid, underpaid or overpaid, and payments without an order."""
+    t = _t(spark, root)
+    return C.payment_reconciliation(t.shop_orders, t.shop_payments)
+
+
+def commerce_daily_kpis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Raw shop messages to a stored daily table of orders, customers, order value and payment revenue.
+
+    The landed orders and payments, the messages that could not be decoded and the daily table are
+    published together in the store at ``out_dir``.
+    """
+    messages = _t(spark, root).topic_messages
+    change = Store(spark, out_dir or new_run_dir(spark, "shop")).change()
+    change.replace("shop_orders", M.land_orders(messages))
+    change.replace("shop_payments", M.land_payments(messages))
+    change.replace("dead_letters", M.split_dead_letters(messages.filter(F.col("topic").isin("orders", "payments")))[1])
+    change.replace("daily_kpis", C.daily_kpis(change.written("shop_orders"), change.written("shop_payments")))
+    return change.store.read("daily_kpis", change.publish())
+
+
 # revenue history -------------------------------------------------------------------------
 def cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Backfilled revenue history: running total per customer over order time."""
@@ -182,7 +204,7 @@ def revenue_history_update(spark: SparkSession, root: str, out_dir: str | None =
     if before is None:
         before = write_revenue_history(spark, root, store.root)
     landed = t.shop_orders.select("order_id", "order_date").distinct()
-    arrived = land_orders(t.topic_messages).join(landed, ["order_id", "order_date"], "left_anti")
+    arrived = M.land_orders(t.topic_messages).join(landed, ["order_id", "order_date"], "left_anti")
     change = store.change()
     change.upsert(HISTORY, arrived, ["customer_id"], R.add_orders)
     return R.history_changes(before, store.read(HISTORY, change.publish()))

@@ -4,7 +4,7 @@ Means are computed from exact integer cents so that half-up rounding to 2 places
 disturbed by binary floating point.
 """
 
-from orderflow.plans.ingest_sql import LAND_SHOP_ORDERS_SQL
+from orderflow.plans.ingest_sql import LAND_SHOP_ORDERS_SQL, LAND_SHOP_PAYMENTS_SQL
 
 
 def _mean_2dp(col: str, typ: str = "DECIMAL(14,2)") -> str:
@@ -139,3 +139,23 @@ per_time AS (
 totals AS (SELECT time, customer_id, CAST(sum(amount) OVER (PARTITION BY customer_id ORDER BY time) AS DECIMAL(20,2)) AS total_revenue FROM per_time)
 SELECT t.*, CASE WHEN s.time IS NULL THEN 'new' WHEN s.total_revenue <> t.total_revenue THEN 'corrected' ELSE 'same' END AS change
 FROM totals t LEFT JOIN stored s ON s.customer_id = t.customer_id AND s.time = t.time"""
+
+COMMERCE_DAILY_KPIS_SQL = f"""WITH o AS ({LAND_SHOP_ORDERS_SQL}), p AS ({LAND_SHOP_PAYMENTS_SQL}),
+od AS (SELECT CAST(order_date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS order_count, count(*) FILTER (WHERE status = 'completed') AS completed_count,
+              count(DISTINCT customer_id) AS customer_count, coalesce(sum(total_amount), 0) AS order_total FROM o GROUP BY 1),
+pd AS (SELECT CAST(transaction_date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS payment_count,
+              sum(amount) FILTER (WHERE status = 'completed') AS payment_revenue FROM p GROUP BY 1)
+SELECT coalesce(od.day, pd.day) AS day, coalesce(order_count, 0) AS order_count, coalesce(completed_count, 0) AS completed_count,
+  coalesce(customer_count, 0) AS customer_count, CAST(coalesce(order_total, 0) AS DECIMAL(20,2)) AS order_total,
+  CAST(CAST((CAST(order_total * 100 AS HUGEINT) * 2 + order_count) // (order_count * 2) AS DECIMAL(20,2)) / 100 AS DECIMAL(14,2)) AS avg_order_value,
+  coalesce(payment_count, 0) AS payment_count, CAST(coalesce(payment_revenue, 0) AS DECIMAL(20,2)) AS payment_revenue
+FROM od FULL JOIN pd ON od.day = pd.day"""
+
+PAYMENT_RECONCILIATION_SQL = """WITH o AS (
+  SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_date DESC) = 1),
+p AS (SELECT order_id, count(*) AS n, coalesce(sum(amount), 0) AS paid FROM shop_payments WHERE status = 'completed' AND order_id IS NOT NULL GROUP BY order_id)
+SELECT coalesce(o.order_id, p.order_id) AS order_id, o.status AS order_status, o.total_amount AS order_total, coalesce(n, 0) AS payment_count,
+  CAST(coalesce(paid, 0) AS DECIMAL(20,2)) AS paid_total,
+  CASE WHEN o.order_id IS NULL THEN 'no_order' WHEN n IS NULL THEN 'unpaid' WHEN o.total_amount IS NULL THEN 'unknown'
+       WHEN paid < o.total_amount THEN 'underpaid' WHEN paid > o.total_amount THEN 'overpaid' ELSE 'paid' END AS state
+FROM o FULL JOIN p ON o.order_id = p.order_id"""

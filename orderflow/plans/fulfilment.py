@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import plus_minutes
+from orderflow.operators import alerts as AL
+from orderflow.operators import audit as AU
 from orderflow.operators import breaches as B
 from orderflow.operators import fulfilment as FU
 from orderflow.operators import fulfilment_table as FT
@@ -199,6 +201,28 @@ def order_sla_details(spark: SparkSession, root: str, order_types=None, pick_sta
     return B.order_sla_details(FulfilmentModel(spark, root).durations, order_types, pick_status, start, end, n)
 
 
+def sla_alert_log(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """When each order stage passed 80 and 100 percent of its limit, whether or not it has finished since."""
+    return AL.alert_log(FulfilmentModel(spark, root, as_of).evaluation, as_of)
+
+
+def stage_backlog(spark: SparkSession, root: str, first: str = "2026-03-01 00:00:00", last: str = DEFAULT_AS_OF) -> DataFrame:
+    """Orders waiting in each stage at every full hour between two times, with the slow and delayed ones among them."""
+    return AL.stage_backlog(FulfilmentModel(spark, root).evaluation, first, last)
+
+
+def sla_rule_impact(spark: SparkSession, root: str, proposed: DataFrame | None = None) -> DataFrame:
+    """How many shipped orders other limits would have made late; by default the first revision of each type's limits."""
+    m = FulfilmentModel(spark, root)
+    return AL.rule_impact(m.evaluation, L.first_rules(m.t.sla_rules) if proposed is None else proposed)
+
+
+def order_date_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Active orders with events under another order date, and the milestones the snapshot misses for it."""
+    m = FulfilmentModel(spark, root)
+    return AU.order_date_mismatches(m.classified, m.t.order_events)
+
+
 # fulfilment table ------------------------------------------------------------------------
 def fulfilment_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Picked active orders: type, workflow status, static ship limit and nine milestone times

@@ -328,3 +328,56 @@ ORDER_HEADER_DEAD_LETTERS_SQL = """SELECT *, CASE WHEN branch_id IS NULL THEN 'n
 FROM order_headers WHERE branch_id IS NULL OR order_id IS NULL"""
 SHIP_ROUTE_BAD_ROWS_SQL = """SELECT count(*) AS bad_rows FROM ship_routes
 WHERE branch_id IS NULL OR nullif(trim(ship_method), '') IS NULL"""
+
+_STAGE_TIMES = "\n  UNION ALL ".join(
+    f"SELECT branch_id, order_id, order_type, created_ts, ship_ts AS shipped, '{n}' AS stage, {i} AS place, {s} AS start_ts, {e} AS end_ts, {l} AS lim FROM evl"
+    for i, (n, s, e, l) in enumerate(_STAGES))
+
+SLA_ALERT_LOG_SQL = "WITH" + MODEL_CTES + f""",
+st AS ({_STAGE_TIMES}),
+lv AS (
+  SELECT st.*, level, start_ts + to_microseconds(CAST(lim AS BIGINT) * share) AS raised_at
+  FROM st, (VALUES ('Moving Slow', 48000000), ('Delayed', 60000000)) v(level, share))
+SELECT branch_id, order_id, stage, level, order_type, raised_at, start_ts, end_ts FROM lv
+WHERE raised_at <= {AS_OF} AND (end_ts IS NULL OR end_ts >= raised_at)"""
+
+STAGE_BACKLOG_SQL = "WITH" + MODEL_CTES + f""",
+st AS ({_STAGE_TIMES}),
+hours AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-01 00:00:00+00', {AS_OF}, INTERVAL 1 HOUR)) AS snapshot_ts),
+reached AS (
+  SELECT snapshot_ts, stage, order_type, lim, epoch_us(snapshot_ts) - epoch_us(start_ts) AS waited
+  FROM st JOIN hours ON start_ts <= snapshot_ts AND (shipped IS NULL OR shipped > snapshot_ts)
+  QUALIFY row_number() OVER (PARTITION BY snapshot_ts, branch_id, order_id ORDER BY place DESC) = 1)
+SELECT snapshot_ts, stage, order_type, count(*) AS open_count,
+  count(*) FILTER (WHERE waited * 5 >= lim::BIGINT * 240000000 AND waited < lim::BIGINT * 60000000) AS slow_count,
+  count(*) FILTER (WHERE waited >= lim::BIGINT * 60000000) AS delayed_count
+FROM reached GROUP BY ALL"""
+
+_PROPOSED = ", ".join(
+    f"CASE WHEN r.order_type IS NULL THEN l.{c} ELSE {_limit(k, c).rsplit(' AS ', 1)[0]} END AS new_{c}" for k, c in (
+        ("pick", "pick_sla_minutes"), ("stage", "stage_sla_minutes"), ("stage_complete", "stage_complete_sla_minutes"), ("ship", "ship_sla_minutes")))
+_BOTH_LIMITS = " UNION ALL ".join(
+    f"SELECT order_type, '{n}' AS stage, epoch_us({e}) - epoch_us({s}) AS took, {l}::BIGINT * 60000000 AS old, new_{l}::BIGINT * 60000000 AS new FROM two"
+    for n, s, e, l in _STAGES)
+
+SLA_RULE_IMPACT_SQL = "WITH" + MODEL_CTES + f""",
+oldest AS (SELECT * FROM sla_rules QUALIFY row_number() OVER (PARTITION BY order_type ORDER BY updated_at) = 1),
+two AS (SELECT l.*, {_PROPOSED} FROM evl l LEFT JOIN oldest r ON r.order_type = l.order_type WHERE l.ship_ts IS NOT NULL),
+g AS (SELECT order_type, stage, coalesce(took >= old, false) AS was, coalesce(took >= new, false) AS becomes FROM ({_BOTH_LIMITS}) WHERE took IS NOT NULL)
+SELECT order_type, stage, count(*) AS graded_count, count(*) FILTER (WHERE was) AS delayed_now, count(*) FILTER (WHERE becomes) AS delayed_proposed,
+  count(*) FILTER (WHERE becomes AND NOT was) AS newly_delayed, count(*) FILTER (WHERE was AND NOT becomes) AS no_longer_delayed
+FROM g GROUP BY ALL"""
+
+ORDER_DATE_MISMATCHES_SQL = "WITH" + MODEL_CTES + """,
+dated AS (
+  SELECT branch_id, order_id, CASE
+    WHEN order_date_packed BETWEEN 1000000 AND 99999999 THEN CAST(try_strptime(lpad(CAST(order_date_packed AS VARCHAR), 8, '0'), '%m%d%Y') AS DATE)
+    WHEN order_date_packed BETWEEN 0 AND 99999 THEN CAST(try_strptime('20' || lpad(CAST(order_date_packed AS VARCHAR), 5, '0'), '%Y%j') AS DATE)
+    END AS header_date FROM cls),
+once AS (SELECT DISTINCT branch_id, order_id, order_date, event_code, kafka_partition, kafka_offset FROM order_events),
+m AS (SELECT d.*, o.event_code, (o.order_date IS DISTINCT FROM d.header_date OR d.header_date IS NULL) AS differs
+      FROM once o JOIN dated d ON d.branch_id = o.branch_id AND d.order_id = o.order_id),
+c AS (SELECT branch_id, order_id, header_date, event_code, count(*) AS n, count(*) FILTER (WHERE differs) AS bad FROM m GROUP BY ALL)
+SELECT branch_id, order_id, header_date, CAST(sum(n) AS BIGINT) AS event_count, CAST(sum(bad) AS BIGINT) AS mismatch_count,
+  coalesce(string_agg(event_code, ',' ORDER BY event_code) FILTER (WHERE n = bad), '') AS missed_codes
+FROM c GROUP BY branch_id, order_id, header_date HAVING sum(bad) > 0"""

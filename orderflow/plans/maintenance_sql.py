@@ -56,3 +56,16 @@ SELECT CASE stage WHEN 'pick' THEN 'sla_pick_status_5min_mv' WHEN 'stage_started
                   WHEN 'stage_complete' THEN 'sla_stage_status_5min_mv' ELSE 'sla_ship_status_5min_mv' END AS table_name,
        bucket, order_type, breach_scope, sla_status, count(*) AS order_count
 FROM stg GROUP BY ALL"""
+
+LANDING_AUDIT_SQL = """WITH landed AS (
+  SELECT 'order_headers' AS source, kafka_partition, kafka_offset, received_at AS arrived FROM order_headers
+  UNION ALL SELECT 'order_lines', kafka_partition, kafka_offset, received_at FROM order_lines
+  UNION ALL SELECT 'pick_headers', kafka_partition, kafka_offset, received_at FROM pick_headers
+  UNION ALL SELECT 'order_events', kafka_partition, kafka_offset, received_at FROM order_events
+  UNION ALL SELECT topic, kafka_partition, kafka_offset, kafka_ts FROM topic_messages),
+steps AS (SELECT *, kafka_offset - lag(kafka_offset) OVER (PARTITION BY source, kafka_partition ORDER BY kafka_offset) - 1 AS gap FROM landed)
+SELECT source, kafka_partition, count(*) AS row_count, count(DISTINCT kafka_offset) AS message_count,
+  count(*) - count(DISTINCT kafka_offset) AS redelivered_count, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+  max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset) AS missing_count,
+  greatest(coalesce(max(gap), 0), 0) AS largest_gap, max(arrived) AS last_arrival
+FROM steps GROUP BY source, kafka_partition"""

@@ -97,6 +97,45 @@ def test_live_monitor_regrades_without_new_events(spark, odd, tmp_path):
     assert out.count() == batch.count()
 
 
+def test_monitor_follows_events_and_clock(spark, odd, tmp_path):
+    # a replayed clock made up for the test: ticks between parts of the event log, one late, the last after a quiet year
+    from orderflow.operators.snapshots import Store
+    from orderflow.plans.model import FulfilmentModel
+    src, ticks_dir, mlog = str(tmp_path / "events"), str(tmp_path / "ticks"), str(tmp_path / "milestones")
+    events = read_table(spark, odd, "order_events")
+    orders = FulfilmentModel(spark, odd).effective.persist()
+    store = Store(spark, str(tmp_path / "monitor"))
+    for part, tick in enumerate(["2026-03-20 00:00:00", "2026-03-25 12:00:00", "2026-03-22 00:00:00", "2027-04-01 00:00:00"]):
+        if part < 3:
+            events.filter(F.col("kafka_offset") % 3 == part).coalesce(1).write.mode("append").parquet(src)
+            run_available(SF.start_milestones(stream_of(spark, src, ORDER_EVENTS), mlog, str(tmp_path / "c1")))
+        spark.createDataFrame([(tick,)], "t string").select(F.to_timestamp("t").alias("tick_ts")).coalesce(1).write.mode("append").parquet(ticks_dir)
+        ticks = spark.readStream.schema("tick_ts timestamp").parquet(ticks_dir)
+        run_available(SF.start_live_monitor(spark, odd, ticks, mlog, store, str(tmp_path / "c2"), orders))
+        if part != 2:
+            m = FulfilmentModel(spark, odd, as_of=tick, milestones=SF.current_milestones(spark, mlog), orders=orders)
+            want = m.report.filter("breach_scope = 'REALTIME'").select(*SF.REALTIME_COLUMNS)
+            assert _sorted(spark_rows(SF.monitor_rows(store))) == _sorted(spark_rows(want))
+    orders.unpersist()
+
+
+def test_pick_status_counts_are_right_after_every_batch(spark, odd, tmp_path):
+    from orderflow.operators import breaches as B
+    from orderflow.operators.snapshots import Store
+    from orderflow.plans.model import FulfilmentModel
+    src, store = str(tmp_path / "events"), Store(spark, str(tmp_path / "counts"))
+    orders = FulfilmentModel(spark, odd).effective.persist()
+    # Later events first, so that orders move back to an earlier bucket and to another status.
+    for part in (2, 0, 1):
+        read_table(spark, odd, "order_events").filter(F.col("kafka_offset") % 3 == part).coalesce(1).write.mode("append").parquet(src)
+        run_available(SF.start_pick_status(spark, odd, stream_of(spark, src, ORDER_EVENTS), store, str(tmp_path / "ck"), orders))
+        from orderflow.operators.fulfilment import milestone_times, with_event_ts
+        so_far = milestone_times(with_event_ts(spark.read.schema(ORDER_EVENTS).parquet(src)))
+        want = B.pick_status_rollup(FulfilmentModel(spark, odd, milestones=so_far, orders=orders).durations)
+        assert _sorted(spark_rows(store.read(SF.STATUS_COUNTS))) == _sorted(spark_rows(want))
+    orders.unpersist()
+
+
 def test_fulfilment_refresh_over_batches(spark, odd, tmp_path):
     streams = []
     for name, schema in [("order_headers", ORDER_HEADERS), ("order_lines", ORDER_LINES), ("pick_headers", PICK_HEADERS)]:
