@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.models import bounded_sample, kept_in_worker, with_id
-from orderflow.llm.words import WordTable, Words, character_grams, sums, words_of
+from orderflow.llm.words import SCORED_WORDS, WordTable, Words, character_grams, sums, words_of
 
 UNKNOWN = "und"
 GRAM_SIZES = (1, 2, 3)
@@ -145,7 +145,7 @@ def _word_table(model: dict, with_plain: bool = False) -> tuple[WordTable, list[
             values = np.column_stack([values, chances_of([x or b"-" for x in plain]) * np.array([[x != b""] for x in plain])])
         return values.astype(np.float32)
 
-    return WordTable(values_of), model["langs"]
+    return WordTable(values_of, SCORED_WORDS), model["langs"]
 
 
 def identify_languages(docs: DataFrame, model: dict, text: str | Column = "text") -> DataFrame:

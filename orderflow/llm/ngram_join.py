@@ -1,8 +1,8 @@
 """Exact Jaccard self-join of documents on word n-grams, by vertical partitioning.
 
 All n-grams have one global order, common ones last. Two documents can only be similar enough if
-they share one of the first few n-grams of each in that order, so only these are shuffled to find
-candidates. The order is cut into fragments; a candidate pair's overlap is counted in each fragment
+they share some of the first n-grams of each in that order, the more the larger they are, so only
+these are shuffled to find candidates. The order is cut into fragments; a candidate pair's overlap is counted in each fragment
 on its own and summed per pair.
 
 Groups of copies stay cheap without losing a link. Documents with equal sets form one class, and in
@@ -31,8 +31,8 @@ FRAGMENT_BITS = 3
 COUNTERS = 1 << 18
 #: Bits of a set's parity sketch, and of the second one that sets of more than LONG_SET n-grams have.
 SKETCH_BITS, WIDE_BITS, LONG_SET = 1 << 10, 1 << 14, 2_000
-#: Ids of documents to compare that are sent to every executor (8 MB); more are joined by shuffle.
-BROADCAST_IDS = 1_000_000
+#: Of so many n-grams of a set, one more must be shared among the first ones for a pair to be compared.
+GRAMS_PER_HIT = 50
 
 _PAIR = ("a", "b", "n_a", "n_b")
 
@@ -105,7 +105,7 @@ def _first_grams(size: int, percent: int, levels):
                         continue
                     seen.add(own)
                     place = level[shingles % np.uint64(COUNTERS)] << np.uint64(57) | shingles >> np.uint64(7)
-                    first = len(place) - -(-percent * len(place) // 100) + 1
+                    first = len(place) - -(-percent * len(place) // 100) + 1 + len(place) // GRAMS_PER_HIT
                     grams.append(np.partition(place, first - 1)[:first] if first < len(place) else place)
                     classes.append(own)
                     sizes.append(len(shingles))
@@ -174,20 +174,25 @@ class _Join:
         grams = self.docs.mapInArrow(_first_grams(self.size, self.percent, self.levels), "gram long, class long, n long")
         return stored(_shared_lists(grams), "lists")
 
-    def bounded(self, pairs: DataFrame) -> DataFrame:
-        """Add ``most``, an upper bound of the overlap of ``a`` and ``b`` from their sketches."""
+    def hopeful(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose sketches allow a link; the long sketches are fetched for pairs that the short ones leave."""
+        long = F.least("n_a", "n_b") > LONG_SET
+        left = stored(self._within(pairs, "sketch"), "pairs")
+        return left.filter(~long).union(self._within(left.filter(long), "wide"))
+
+    def _within(self, pairs: DataFrame, sketch: str) -> DataFrame:
+        """The pairs with an overlap that is large enough even if no two differences fell to one bit."""
         for side in ("a", "b"):
-            pairs = pairs.join(self.classes.select("class", "sketch", "wide").toDF(side, f"sketch_{side}", f"wide_{side}"), side)
-        differ = F.greatest(*(F.expr(f"aggregate(zip_with({x}_a, {x}_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)") for x in ("sketch", "wide")))
+            pairs = pairs.join(self.classes.select(F.col("class").alias(side), F.col(sketch).alias(f"sketch_{side}")), side)
+        differ = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
         most = F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differ) / 2))
-        return pairs.select("a", "b", "n_a", "n_b", most.alias("most"))
+        return pairs.filter(_linked(most, self.percent)).select(*_PAIR)
 
     def counted(self, pairs: DataFrame) -> DataFrame:
         """Add ``overlap``: the n-grams that ``a`` and ``b`` share, summed over the fragments."""
         wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
                         .join(self.classes.select("class", "doc_id"), "class"), "compared")
-        few = wanted.count() <= BROADCAST_IDS
-        texts = self.docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("class", "text")
+        texts = self.docs.join(wanted, "doc_id").select("class", "text")
         segments = stored(texts.mapInArrow(_segments(self.size), "class long, fragment int, segment binary"), "segments")
         left = segments.select(F.col("class").alias("a"), "fragment", F.col("segment").alias("left"))
         right = segments.select(F.col("class").alias("b"), "fragment", F.col("segment").alias("right"))
@@ -203,7 +208,7 @@ class _Join:
         connect yet are compared.
         """
         lists = self.lists()
-        linked, hopeful = _linked(F.col("overlap"), self.percent), _linked(F.col("most"), self.percent)
+        linked = _linked(F.col("overlap"), self.percent)
         same = Window.partitionBy("gram")
         before = F.lag(F.struct("class", "n")).over(same.orderBy("n", "class"))
         source = F.max(F.struct("copies", "class", "n")).over(same)
@@ -214,21 +219,26 @@ class _Join:
             F.least("other.class", "b").alias("a"), F.greatest("other.class", "b").alias("b"),
             F.when(F.col("other.class") < F.col("b"), F.col("other.n")).otherwise(F.col("n_b")).alias("n_a"),
             F.when(F.col("other.class") < F.col("b"), F.col("n_b")).otherwise(F.col("other.n")).alias("n_b"))
-        chain = stored(self.bounded(led.filter(self._close(F.col("n_a"), F.col("n_b"))).distinct()).filter(hopeful), "chain")
+        chain = stored(self.hopeful(led.filter(self._close(F.col("n_a"), F.col("n_b"))).distinct()), "chain")
         first = stored(self.counted(chain).filter(linked).select("a", "b"), "links")
         roots = stored(connected_components(first), "roots").withColumnRenamed("node", "class")
         rest = lists.join(roots, "class", "left").select("gram", "class", "n", F.coalesce("root", "class").alias("root"))
-        pairs = stored(self.bounded(self._across(stored(_shared_lists(rest, "root"), "rest"))).filter(hopeful), "across")
+        pairs = stored(self.hopeful(self._across(stored(_shared_lists(rest, "root"), "rest"))), "across")
         return connected_components(first.union(self.counted(pairs).filter(linked).select("a", "b")))
 
     def _across(self, lists: DataFrame) -> DataFrame:
-        """Pairs of one list that no links connect yet and whose sizes and folded sketches allow a link."""
+        """Pairs that stand in enough lists together, that no links connect yet and whose sizes and folded sketches allow a link.
+
+        Each set brought its first ``n - least overlap + k`` n-grams, ``k`` growing with its size ``n``. Sets that
+        overlap enough share at least the smaller of their two ``k`` among these.
+        """
         folded = [F.expr(f"sketch[{i}] ^ sketch[{i + 4}] ^ sketch[{i + 8}] ^ sketch[{i + 12}]").alias(f"fold{i}") for i in range(4)]
         lists = lists.join(self.classes.select("class", *folded), "class").select("gram", "class", "n", "root", *(f"fold{i}" for i in range(4)))
         left, right = (lists.toDF("gram", x, f"n_{x}", f"root_{x}", *(f"fold{i}_{x}" for i in range(4))) for x in ("a", "b"))
         differ = F.expr(" + ".join(f"bit_count(fold{i}_a ^ fold{i}_b)" for i in range(4)))
         possible = _linked((F.col("n_a") + F.col("n_b") - differ) / 2, self.percent) & self._close(F.col("n_a"), F.col("n_b"))
-        return left.join(right, "gram").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & possible).select(*_PAIR).distinct()
+        return left.join(right, "gram").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & possible)\
+            .groupBy(*_PAIR).count().filter(F.col("count") > F.floor(F.least("n_a", "n_b") / GRAMS_PER_HIT)).select(*_PAIR)
 
     def _close(self, n: Column, other: Column) -> Column:
         """Whether two sizes allow a link."""

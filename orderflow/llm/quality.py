@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.models import bounded_sample, kept_in_worker, with_id
-from orderflow.llm.words import WordTable, Words, character_grams, mix, sums, words_of
+from orderflow.llm.words import SCORED_WORDS, WordTable, Words, character_grams, mix, sums, words_of
 
 GRAM_SIZES = (2, 3, 4)
 BUCKETS = 1 << 16
@@ -143,4 +143,4 @@ def _word_table(model: dict) -> tuple[WordTable, float, float]:
         features, bounds = _word_features([words.word(i) for i in places])
         return np.column_stack([sums(weights[features], bounds), np.diff(bounds)])
 
-    return WordTable(values_of), float(weights[REPEAT]), float(lean[-1])
+    return WordTable(values_of, SCORED_WORDS), float(weights[REPEAT]), float(lean[-1])

@@ -17,6 +17,8 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
 POWERS = 1 << 16
+#: Words whose scores a worker keeps, at up to 200 bytes each.
+SCORED_WORDS = 500_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -213,3 +213,29 @@ def test_empty_tables(spark, tokenizer, tmp_path):
     assert [x.count() for x in empty] == [0] * 5
     scorer = quality.quality_scorer(spark, quality.fit_quality_model(spark.createDataFrame([], "text string, label int")))
     assert spark.createDataFrame([("a",)], "text string").select(scorer("text")).first()[0] == 0.5
+
+
+def test_long_texts_at_the_limit_of_similarity_are_linked(spark):
+    rng = random.Random(8)
+    passage = " ".join(f"common{i}" for i in range(60))
+    found = []
+    for size in (60, 300, 900, 2600):
+        whole = [f"w{size}x{i}" for i in range(size)]
+        for share in (0.9, 0.925, 0.95, 0.99):
+            # Made-up edits: the end is replaced, which changes about one n-gram per word.
+            kept = whole[:int(size * share)]
+            found.append(" ".join(kept + [f"e{rng.random()}" for _ in range(size - len(kept))]))
+        found += [" ".join(whole), f"{passage} " + " ".join(f"u{rng.random()}" for _ in range(size))]
+
+    def grams(text):
+        words = text.split()
+        return {tuple(words[i:i + 4]) for i in range(len(words) - 3)}
+    sets = [grams(x) for x in found]
+    root = list(range(len(found)))
+    for a in range(len(found)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(documents(spark, found), size=4, percent=85).collect()}
+    assert got == dict(enumerate(root)) and len(set(root)) > 8
