@@ -32,8 +32,8 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def tokenizer(spark: SparkSession) -> TokenizerFile:
-    return TokenizerFile(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+def tokenizer(spark: SparkSession, **options) -> TokenizerFile:
+    return TokenizerFile(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), **options)
 
 
 def _fold(modulus: int) -> Column:

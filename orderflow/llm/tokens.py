@@ -27,30 +27,32 @@ class TokenizerFile:
     """A tokenizer definition read on the driver and shipped to the executors.
 
     ``path`` names a JSON file of the ``tokenizers`` library whose pre-tokenizer drops white space
-    and whose normalizer doesn't look across it.
+    and whose normalizer doesn't look across it. ``kept_words`` is how many words' ids a worker holds,
+    at about 200 bytes each; fewer save memory and cost time.
     """
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+    def __init__(self, spark: SparkSession, path: str | os.PathLike, kept_words: int = 1_000_000):
         definition = Path(path).read_text(encoding="utf-8")
-        self.key = hashlib.sha1(definition.encode()).hexdigest()
+        self.key = f"{hashlib.sha1(definition.encode()).hexdigest()} {kept_words}"
+        self.kept_words = kept_words
         self.shared = spark.sparkContext.broadcast(definition)
 
     def encoder(self) -> TextEncoder:
         """The worker's encoder; call it inside a task."""
-        return kept_in_worker("tokenizer", self.key, lambda: TextEncoder(self.shared.value))
+        return kept_in_worker("tokenizer", self.key, lambda: TextEncoder(self.shared.value, self.kept_words))
 
 
 class TextEncoder:
     """Encodes batches of texts into one array of ids."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept_words: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.pool, self.used = np.empty(1 << 16, dtype=np.uint32), 0
-        self.table = WordTable(self._encode_words)
+        self.table = WordTable(self._encode_words, kept_words)
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.mark = mark[0] if len(mark) == 1 else -1
 
