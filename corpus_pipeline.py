@@ -45,8 +45,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return packing.pack_documents(docs, tokenizer(spark)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    """Pack what is left into training sequences.
+
+    The executors' heaps have grown by the stages before, so the tokenizer keeps fewer words than it would alone.
+    """
+    return packing.pack_documents(docs, tokenizer(spark, kept_words=300_000)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 STAGES = [
