@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKETS = 64
+#: Buckets of a new table; large tables want more, so that a bucket fits a few tasks.
+BUCKETS = 8
 BUCKET = "key_bucket"
 MANIFEST = "version long, table_name string, table_schema string, buckets int, bucket int, path string"
 
@@ -47,10 +48,10 @@ class _Table:
 
 
 class Store:
-    """The snapshots under one root folder."""
+    """The snapshots under one root folder. ``buckets`` counts for tables that are yet to be made."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.spark, self.root, self.buckets = spark, root, buckets
 
     def _manifests(self) -> DataFrame | None:
         try:
@@ -122,15 +123,15 @@ class Change:
         rows.write.mode("overwrite").parquet(os.path.join(self.store.root, path))
         self.after[name] = _Table(rows.schema.json(), 1, {0: path})
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], combine: Combine, buckets: int = BUCKETS) -> None:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], combine: Combine, buckets: int | None = None) -> None:
         """Merge rows into a table kept in buckets by ``keys``.
 
         ``combine`` gets the stored rows of the buckets that ``rows`` fall into, and ``rows``; it returns what these
-        buckets hold from now on. ``buckets`` counts for a new table only; choose it so that a bucket fits a few
-        tasks. A bucket with very many rows is written by several tasks.
+        buckets hold from now on. ``buckets`` counts for a new table only, instead of the store's own number.
+        A bucket with very many rows is written by several tasks.
         """
         table = self.before.get(name)
-        buckets = table.buckets if table else buckets
+        buckets = table.buckets if table else buckets or self.store.buckets
         place = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
         touched = {r[0] for r in rows.select(place).distinct().collect()}
         stored = self.store._rows(table, touched) if table else self.store.spark.createDataFrame([], rows.schema)

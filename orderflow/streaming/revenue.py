@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.messages import NUMERIC_TEXT, decodable_orders, field
-from orderflow.operators.snapshots import Store
+from orderflow.operators.snapshots import BUCKETS, Store
 from orderflow.streaming.common import first_number, newest_batch, run_available, write_batch_once
 
 #: Offsets of a partition whose messages of one customer are summed in one task.
@@ -59,11 +59,14 @@ def _add(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy("customer_id").agg(F.sum("total").cast("decimal(38,2)").alias("total"))
 
 
-def start_running_revenue(messages: DataFrame, table_path: str, checkpoint: str):
-    """Run the running-revenue stream into a topic-shaped table (key, JSON value, fields)."""
+def start_running_revenue(messages: DataFrame, table_path: str, checkpoint: str, buckets: int = BUCKETS):
+    """Run the running-revenue stream into a topic-shaped table (key, JSON value, fields).
+
+    ``buckets`` divides the customers' stored totals; with more of them a small batch rewrites less.
+    """
     spark = messages.sparkSession
     first = first_number(spark, checkpoint, lambda: newest_batch(spark, table_path))
-    store = Store(spark, os.path.join(checkpoint, "totals"))
+    store = Store(spark, os.path.join(checkpoint, "totals"), buckets)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         change = store.change(batch_id)
