@@ -151,11 +151,11 @@ def milestone_times(events: DataFrame, pick=F.min) -> DataFrame:
     """Per order, the earliest (or with ``pick=F.max`` the latest) time of each milestone.
 
     ``events`` must carry ``event_ts``; events with a null time are ignored. Also returns
-    ``any_event_ts``, the earliest event of any code, used as the created fallback.
+    ``any_event_ts``, the earliest event of any code, used as the created fallback. An order without
+    any usable time has nulls only. (A filter on the time would make Spark parse it twice.)
     """
-    ev = events.filter(F.col("event_ts").isNotNull())
     aggs = [pick(F.when(_code_in(codes), F.col("event_ts"))).alias(name) for name, codes in MILESTONES]
-    return ev.groupBy(*ORDER_KEYS).agg(*aggs, F.min("event_ts").alias("any_event_ts"))
+    return events.groupBy(*ORDER_KEYS).agg(*aggs, F.min("event_ts").alias("any_event_ts"))
 
 
 def order_lifecycle(orders: DataFrame, events: DataFrame) -> DataFrame:
