@@ -16,16 +16,18 @@ ROUTE_EXTRACT = T.StructType([
 
 
 def read_route_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Route lines of a headerless, blank-padded extract in file order (``line_no``).
+    """Route lines of a headerless, blank-padded extract, with their place in it.
 
-    Fields keep their padding here; ``load_route_extract`` trims them. The branch must be a
+    ``place`` orders the lines of one file, and several files by their paths; ``line_no`` is unique. Fields keep their padding here; ``load_route_extract`` trims them. The branch must be a
     whole number, else it reads as null and the line counts as bad.
     """
     raw = (spark.read.schema(ROUTE_EXTRACT)
            .option("header", "false").option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    line_no = F.monotonically_increasing_id()
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), line_no.alias("line"))
     return raw.select(F.trim("branch_id").try_cast("int").alias("branch_id"), "ship_method", "route_type",
-                      "route_name", F.monotonically_increasing_id().alias("line_no"))
+                      "route_name", line_no.alias("line_no"), place.alias("place"))
 
 
 def load_route_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -33,8 +35,9 @@ def load_route_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     (branch, ship method) wins; also returns the bad lines."""
     lines = read_route_extract(spark, path).select(
         F.col("line_no").alias("route_id"), "branch_id", "ship_method", "route_type", "route_name",
-        F.col("line_no").alias("change_seq"))
-    return load_routes(lines)
+        F.col("place").alias("change_seq"))
+    routes, bad = load_routes(lines)
+    return routes.withColumn("change_seq", F.col("route_id")), bad
 
 
 def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -28,6 +28,14 @@ def test_route_extract_trims_and_keeps_last_line(spark, tmp_path):
     assert bad.count() == 2
 
 
+def test_last_line_wins_over_several_files(spark, tmp_path):
+    # The later file is the larger one, which Spark reads first.
+    (tmp_path / "a.csv").write_text("350,CPU,C,old\n")
+    (tmp_path / "b.csv").write_text("".join(f"{i},CPU,C,filler\n" for i in range(400, 900)) + "350,CPU,H,new\n")
+    routes, _ = load_route_extract(spark, str(tmp_path))
+    assert routes.filter("branch_id = 350").first().route_name == "new" and routes.count() == 501
+
+
 def test_filter_report_variables(spark, odd):
     orders = read_table(spark, odd, "shop_orders")
     rows = orders.collect()
