@@ -93,7 +93,8 @@ def land_pick_headers(picks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return land_changes(picks.select(*cols), PICK_KEYS, HEADER_KEYS, PICK_ORDER)
 
 
-def _blank_to_null(c: Column) -> Column:
+def blank_to_null(c: Column) -> Column:
+    """Text without white space at its ends; null if nothing is left."""
     t = F.trim(c, F.lit(" \t\n\x0b\f\r"))
     return F.when(t != "", t)
 
@@ -105,9 +106,9 @@ def load_routes(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cleaned = routes.select(
         "branch_id",
-        _blank_to_null(F.col("ship_method")).alias("ship_method"),
-        _blank_to_null(F.col("route_type")).alias("route_type"),
-        _blank_to_null(F.col("route_name")).alias("route_name"),
+        blank_to_null(F.col("ship_method")).alias("ship_method"),
+        blank_to_null(F.col("route_type")).alias("route_type"),
+        blank_to_null(F.col("route_name")).alias("route_name"),
         "route_id", "change_seq")
     bad = cleaned.filter(F.col("branch_id").isNull() | F.col("ship_method").isNull())
     good = cleaned.filter(F.col("branch_id").isNotNull() & F.col("ship_method").isNotNull())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators import baskets as BA
 from orderflow.operators import commerce as C
 from orderflow.operators import messages as M
 from orderflow.operators import revenue as R
@@ -162,6 +163,16 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return C.payment_reconciliation(t.shop_orders, t.shop_payments)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than chance."""
+    return BA.products_bought_together(_t(spark, root).shop_order_items)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers come back in the months after their first order, and what they spend."""
+    return BA.customer_retention(_t(spark, root).shop_orders)
+
+
 def commerce_daily_kpis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Raw shop messages to a stored daily table of orders, customers, order value and payment revenue.
 

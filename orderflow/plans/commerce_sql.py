@@ -159,3 +159,21 @@ SELECT coalesce(o.order_id, p.order_id) AS order_id, o.status AS order_status, o
   CASE WHEN o.order_id IS NULL THEN 'no_order' WHEN n IS NULL THEN 'unpaid' WHEN o.total_amount IS NULL THEN 'unknown'
        WHEN paid < o.total_amount THEN 'underpaid' WHEN paid > o.total_amount THEN 'overpaid' ELSE 'paid' END AS state
 FROM o FULL JOIN p ON o.order_id = p.order_id"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH h AS (SELECT DISTINCT order_id, product_id FROM shop_order_items WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM h GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS order_count
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, order_count, a.orders AS orders_a, b.orders AS orders_b,
+  order_count * (SELECT count(DISTINCT order_id) FROM h)::DOUBLE / (a.orders::DOUBLE * b.orders) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b"""
+
+CUSTOMER_RETENTION_SQL = """WITH o AS (
+  SELECT customer_id, total_amount, date_trunc('month', order_date AT TIME ZONE 'UTC')::DATE AS month
+  FROM shop_orders WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_date DESC) = 1),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM o),
+s AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_size, count(DISTINCT customer_id) AS active_count,
+  count(*) AS order_count, coalesce(sum(total_amount), 0)::DECIMAL(20, 2) AS revenue
+FROM c JOIN s USING (cohort_month) GROUP BY ALL"""

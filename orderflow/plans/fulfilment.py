@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import plus_minutes
 from orderflow.operators import alerts as AL
 from orderflow.operators import audit as AU
+from orderflow.operators import branches as BR
 from orderflow.operators import breaches as B
 from orderflow.operators import fulfilment as FU
 from orderflow.operators import fulfilment_table as FT
+from orderflow.operators import header_history as HH
 from orderflow.operators import landing as L
+from orderflow.operators.snapshots import Store
 from orderflow.plans.model import DEFAULT_AS_OF, FulfilmentModel
 from orderflow.sources.tables import Tables
-from orderflow.session import use_job_conf
+from orderflow.session import new_run_dir, use_job_conf
 
 EVALUATION_COLUMNS = ["branch_id", "order_id", "order_type", "ship_method", "route_type",
                       "created_ts", "pick_start_ts", "pick_complete_ts", "stage_start_ts",
@@ -51,6 +54,12 @@ def land_pick_headers(spark: SparkSession, root: str) -> DataFrame:
     return L.land_pick_headers(_tables(spark, root).pick_headers)[0]
 
 
+def order_header_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each order header and when it was valid, kept in the store at ``out_dir``."""
+    headers = _tables(spark, root).order_headers
+    return HH.add_headers(Store(spark, out_dir or new_run_dir(spark, "header-history")), headers)
+
+
 def load_ship_routes(spark: SparkSession, root: str) -> DataFrame:
     """Route lookup: trimmed codes, blanks as nulls, last revision per branch and ship method."""
     return L.load_routes(_tables(spark, root).ship_routes)[0]
@@ -223,6 +232,19 @@ def order_date_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return AU.order_date_mismatches(m.classified, m.t.order_events)
 
 
+def branch_daily_scorecard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Orders, backorders, shipped and punctual orders and their times per branch and day, written to the store at ``out_dir``."""
+    m = FulfilmentModel(spark, root)
+    change = Store(spark, out_dir or new_run_dir(spark, "scorecard")).change()
+    change.replace("branch_daily_scorecard", BR.daily_scorecard(m.lifecycle, m.rules))
+    return change.store.read("branch_daily_scorecard", change.publish())
+
+
+def shipment_forecast(spark: SparkSession, root: str, cutoff: str = "2026-03-22 00:00:00") -> DataFrame:
+    """When orders picked from ``cutoff`` on will ship and by when they can be promised, from earlier orders."""
+    return BR.shipment_forecast(FulfilmentModel(spark, root).evaluation, cutoff)
+
+
 # fulfilment table ------------------------------------------------------------------------
 def fulfilment_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Picked active orders: type, workflow status, static ship limit and nine milestone times

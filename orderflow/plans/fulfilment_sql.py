@@ -381,3 +381,24 @@ c AS (SELECT branch_id, order_id, header_date, event_code, count(*) AS n, count(
 SELECT branch_id, order_id, header_date, CAST(sum(n) AS BIGINT) AS event_count, CAST(sum(bad) AS BIGINT) AS mismatch_count,
   coalesce(string_agg(event_code, ',' ORDER BY event_code) FILTER (WHERE n = bad), '') AS missed_codes
 FROM c GROUP BY branch_id, order_id, header_date HAVING sum(bad) > 0"""
+
+ORDER_HEADER_HISTORY_SQL = """WITH r AS (
+  SELECT DISTINCT * REPLACE (nullif(trim(ship_method), '') AS ship_method) FROM order_headers),
+o AS (
+  SELECT *, row_number() OVER w AS place, max(received_at) OVER w AS since,
+    row(customer_no, type_code, record_status, order_date_packed, ship_method, po_number) AS state FROM r
+  WINDOW w AS (PARTITION BY branch_id, order_id ORDER BY kafka_offset, journal_seq NULLS FIRST, received_at NULLS FIRST ROWS UNBOUNDED PRECEDING)),
+v AS (
+  SELECT * FROM o QUALIFY place = 1 OR state IS DISTINCT FROM lag(state) OVER (PARTITION BY branch_id, order_id ORDER BY place))
+SELECT branch_id, order_id, row_number() OVER w AS version, since AS valid_from, lead(since) OVER w AS valid_to,
+  customer_no, type_code, record_status, order_date_packed, ship_method, po_number
+FROM v WINDOW w AS (PARTITION BY branch_id, order_id ORDER BY place)"""
+
+_ANY_LATE = " OR ".join(f"coalesce(epoch_us({e}) - epoch_us({s}) >= {l}::BIGINT * 60000000, false)" for _, s, e, l in _STAGES)
+BRANCH_DAILY_SCORECARD_SQL = "WITH" + MODEL_CTES + f""",
+done AS (SELECT branch_id, order_id, {_ANY_LATE} AS late, (epoch_us(ship_ts) - epoch_us(created_ts)) // 1000000 AS took FROM evl WHERE ship_ts IS NOT NULL)
+SELECT l.branch_id, CAST(l.created_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS order_count, count(*) FILTER (WHERE has_backorder) AS backorder_count,
+  count(d.order_id) AS shipped_count, count(*) FILTER (WHERE NOT late) AS on_time_count,
+  quantile_disc(took, 0.5) AS median_cycle_seconds, quantile_disc(took, 0.9) AS p90_cycle_seconds
+FROM lc l LEFT JOIN done d ON d.branch_id = l.branch_id AND d.order_id = l.order_id
+WHERE l.created_ts IS NOT NULL GROUP BY ALL"""
