@@ -5,6 +5,10 @@ boundaries; its ratio is its characters outside links over its tags. Ratios are
 Gaussian kernel and cut at a threshold, which leaves clusters of content lines. Each article of the
 page, and all that stands outside articles, is weighed by the content lines it holds; the heavy ones
 give the text. An article is then taken whole, so its short lines stay too.
+
+Menus, adverts, comments and the like are known by their tag or by a class, id or role of that name. A
+longer name that only contains such a word (``has-sidebar``, ``comments-open``) may as well belong to a
+wrapper of the whole page, and so may a form. Such parts are left out unless they hold the content.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ SPREAD = 1.5
 THRESHOLD = 0.5
 #: Articles, and the text outside them, need this share of the other's content characters to be main text too.
 LEAST_SHARE = 0.25
+#: A part that may be a wrapper is one if less than this share of its content characters stands outside such parts.
+WRAPPED_SHARE = 0.1
 
 # Elements that run on within a line; br and table cells only part words. All others start a new line.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -30,7 +36,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 SPACED = frozenset("br td th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text, and words that mark such parts in a class, id or role.
-ASIDE = frozenset("aside button datalist dialog footer form head iframe menu nav noscript object script select style "
+ASIDE = frozenset("aside button datalist dialog footer head iframe menu nav noscript object script select style "
                   "svg template textarea title".split())
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
                         "complementary consent contentinfo cookie cookies disqus footer login menu modal nav navbar "
@@ -40,30 +46,45 @@ HEADER_WORDS = frozenset("header masthead".split())
 ARTICLE = frozenset("article main".split())
 
 
+Line = tuple[str, int, int, int, int]
+
+
 class _Lines(HTMLParser):
-    """Collects ``(text, characters outside links, tags, region)`` per line; region 0 is no article."""
+    """Collects ``(text, characters outside links, tags, region, part)`` per line.
+
+    Region 0 is no article. A part is an element that is either beside the content or a wrapper of it, and
+    ``parts`` holds the part around each; part 0 is the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether text below it is left out, region
+        self.lines: list[Line] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # tag; around it: whether text is left out, region, part
         self.out, self.region, self.regions = False, 0, 0
+        self.part, self.parts = 0, [0]
         self.text: list[str] = []
         self.linked = self.tags = self.links = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text or self.tags:
-            self.lines.append((text, max(0, len(text) - self.linked), self.tags, self.region))
+            self.lines.append((text, max(0, len(text) - self.linked), self.tags, self.region, self.part))
         self.text, self.linked, self.tags = [], 0, 0
 
-    def _is_aside(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE or tag == "header" and not self.region:
-            return True
-        if tag in ARTICLE or tag in ("html", "body") or not attributes:
-            return False
-        named = {w for k, v in attributes if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        return bool(named & ASIDE_WORDS or not self.region and named & HEADER_WORDS) or any(k == "hidden" for k, _ in attributes)
+    def _aside(self, tag: str, attributes: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether an element is surely beside the content, and whether it is that or a wrapper."""
+        if tag in ASIDE or tag == "header" and not self.region or any(k == "hidden" for k, _ in attributes):
+            return True, False
+        if tag in ("html", "body", "main"):
+            return False, False
+        words = ASIDE_WORDS if self.region or tag in ARTICLE else ASIDE_WORDS | HEADER_WORDS
+        names = {name for k, v in attributes if k in ("class", "id", "role") and v for name in v.lower().split()}
+        if names & words:
+            return True, False
+        hinted = tag == "form" or any(words.intersection(re.split(r"[^a-z]+", name)) for name in names)
+        if tag in INLINE or tag in SPACED:  # these hold pieces of a line and wrap no page
+            return hinted, False
+        return False, hinted and tag not in ARTICLE
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in SPACED:
@@ -74,8 +95,12 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         self.links += tag == "a"
-        self.open.append((tag, self.out, self.region))
-        self.out = self.out or self._is_aside(tag, attributes)
+        self.open.append((tag, self.out, self.region, self.part))
+        if not self.out:
+            self.out, unsure = self._aside(tag, attributes)
+            if unsure:
+                self.parts.append(self.part)
+                self.part = len(self.parts) - 1
         if tag in ARTICLE and not self.region:
             self.regions += 1
             self.region = self.regions
@@ -94,7 +119,7 @@ class _Lines(HTMLParser):
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.links -= sum(x[0] == "a" for x in self.open[i:])
-                _, self.out, self.region = self.open[i]
+                _, self.out, self.region, self.part = self.open[i]
                 del self.open[i:]
                 break
             if tag in INLINE and self.open[i][0] not in INLINE:
@@ -116,6 +141,36 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return (smoothed >= min(THRESHOLD * smoothed.std(), smoothed.max())) & (smoothed > 0)
 
 
+def dense_places(lines: list[Line]) -> np.ndarray:
+    """Places of the content lines."""
+    return np.flatnonzero(content_lines(np.array([chars / max(tags, 1) for _, chars, tags, *_ in lines])))
+
+
+def without_parts(lines: list[Line], parts: list[int]) -> list[Line]:
+    """The lines with the text of all parts blanked that stand beside the content.
+
+    While nearly no content stands outside such parts, and no article, the part that holds most is a wrapper:
+    its own lines stay, and the parts inside it are judged in turn.
+    """
+    content = [lines[i] for i in dense_places(lines)] if len(parts) > 1 else []
+    wrappers: set[int] = set()
+    while True:
+        beside = [0]  # the outermost part around each part, or itself, that is no wrapper
+        for part in range(1, len(parts)):
+            beside.append(beside[parts[part]] or (0 if part in wrappers else part))
+        weights = dict.fromkeys(beside, 0)
+        for _, chars, _, _, part in content:
+            weights[beside[part]] += chars
+        outside = weights.pop(0)
+        heaviest = max(weights, key=weights.__getitem__, default=0)
+        article = any(region and chars and not beside[part] for _, chars, _, region, part in content)
+        if article or not heaviest or outside >= WRAPPED_SHARE * weights[heaviest]:
+            break
+        wrappers.add(heaviest)
+    kept = [("", 0, tags, region, part) if beside[part] else (text, chars, tags, region, part) for text, chars, tags, region, part in lines]
+    return [line for line in kept if line[0] or line[2]]
+
+
 def main_regions(content: list[tuple[int, int]]) -> set[int]:
     """The regions that hold the main text, from the ``(region, characters)`` of all content lines.
 
@@ -139,15 +194,15 @@ def main_text(html: str | None) -> str:
         parser.rawdata = ""
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = without_parts(parser.lines, parser.parts)
     if not any(text for text, *_ in lines):
         return ""
-    places = np.flatnonzero(content_lines(np.array([chars / max(tags, 1) for _, chars, tags, _ in lines])))
+    places = dense_places(lines)
     if not len(places):
         return "\n".join(text for text, *_ in lines if text)
     chosen = main_regions([(lines[i][3], lines[i][1]) for i in places])
     outside = [i for i in places if lines[i][3] == 0] if 0 in chosen else []
-    return "\n".join(text for i, (text, _, _, region) in enumerate(lines)
+    return "\n".join(text for i, (text, _, _, region, _) in enumerate(lines)
                      if text and region in chosen and (region or outside[0] <= i <= outside[-1]))
 
 

@@ -48,6 +48,22 @@ def test_main_text_keeps_the_article_alone():
     assert [main_text(x) for x in (None, "", "<p>", "<!-- x", "a <b")] == ["", "", "", "", "a"]
 
 
+def test_main_text_survives_wrappers_named_after_their_side_parts():
+    story = "".join(f"<p>Sentence {i} of a story that is long enough to be read.</p>" for i in range(6))
+    whole = "\n".join(f"Sentence {i} of a story that is long enough to be read." for i in range(6))
+    side = '<div class="sidebar"><p>Ten things that you did not know about ships and their crews.</p></div>'
+    form = '<form><p>Write to us about this page, we read all of it every day.</p><input name="q"></form>'
+    comments = '<div class="comment-list">' + "<p>I do not agree with a word of this long text at all.</p>" * 99 + "</div>"
+    for name in ("layout has-sidebar", "post comments-open", "content ad-free"):
+        assert main_text(f'<body><div class="{name}">{story}{side}{form}</div></body>') == whole
+        assert main_text(f'<body><div class="{name}"><article>{story}</article>{comments}{side}</div></body>') == whole
+    assert main_text(f"<body><form>{story}{side}</form></body>") == whole
+    assert main_text(f"<body><form><nav>Menu</nav><article>{story}</article></form></body>") == whole
+    assert main_text(f'<body>{story}<article class="comment"><p>{"I never read such a long text before. " * 9}</p></article></body>') == whole
+    assert main_text(f'<body><article class="post comments-open">{story}</article>{comments}</body>') == whole
+    assert main_text(f"<body>{side}</body>") == ""
+
+
 def test_main_text_is_where_the_dense_lines_are():
     body = texts(6, 30, 60, seed=20)
     text = "<div><h2>A title</h2>" + "".join(f"<p>{x}</p>" for x in body) + "</div>"
