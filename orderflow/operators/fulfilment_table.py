@@ -9,6 +9,8 @@ and the incremental rebuild.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ TABLE_MILESTONES = (
     ("stage_start", STAGE_START_CODES), ("stage_complete", STAGE_COMPLETE_CODES), ("ship", SHIPPED_CODES),
 )
 PICKING_COMPANY = 1
+# An arrival time in microseconds, moved so that every year from 1 to 9999 is above zero, stays below this range.
+ARRIVAL_RANGE = Decimal(10 ** 18)
+ARRIVAL_SHIFT = 10 ** 17
 
 
 def picked_orders(picks: DataFrame) -> DataFrame:
@@ -35,11 +40,22 @@ def picked_orders(picks: DataFrame) -> DataFrame:
 
 def latest_event_summary(events: DataFrame) -> DataFrame:
     """Per (branch, order, order date): the latest event of each milestone group as a struct
-    of (event_ts, received_at), ties on the time going to the later arrival."""
-    ev = events.filter(F.col("event_ts").isNotNull())
-    packed = F.struct(F.col("event_ts").alias("ts"), F.col("received_at").alias("recv"))
-    aggs = [F.max(F.when(F.col("event_code").isin(*codes), packed)).alias(f"_{name}") for name, codes in TABLE_MILESTONES]
-    return ev.groupBy("branch_id", "order_id", "order_date").agg(*aggs)
+    of (ts, recv), ties on the time going to the later arrival.
+
+    Both times travel as one decimal number, the event time in front. Spark keeps the greatest number
+    in a hash table, whereas for structs it would sort the whole event log.
+    """
+    both = micros("event_ts").cast("decimal(18,0)") * F.lit(ARRIVAL_RANGE) + F.coalesce(micros("received_at") + ARRIVAL_SHIFT, F.lit(0))
+    aggs = [F.max(F.when(F.col("event_code").isin(*codes), both)).alias(f"_{name}") for name, codes in TABLE_MILESTONES]
+    latest = events.groupBy("branch_id", "order_id", "order_date").agg(*aggs)
+
+    def times(name: str) -> Column:
+        arrival = F.pmod(F.col(name), F.lit(ARRIVAL_RANGE)).cast("long")
+        ts = F.floor(F.col(name) / F.lit(ARRIVAL_RANGE)).cast("long")
+        return F.when(F.col(name).isNotNull(), F.struct(
+            F.timestamp_micros(ts).alias("ts"), F.timestamp_micros(F.when(arrival > 0, arrival - ARRIVAL_SHIFT)).alias("recv")))
+
+    return latest.select("branch_id", "order_id", "order_date", *[times(f"_{name}").alias(f"_{name}") for name, _ in TABLE_MILESTONES])
 
 
 def fulfilment_core(classified: DataFrame, lines: DataFrame, picking: DataFrame, events: DataFrame,
