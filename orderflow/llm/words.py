@@ -19,6 +19,8 @@ SLICE_BYTES = 4 << 20
 POWERS = 1 << 16
 #: Words whose scores a worker keeps, at up to 200 bytes each.
 SCORED_WORDS = 500_000
+#: Words that are worked on at a time: their n-grams take some hundred bytes per letter meanwhile.
+RUN_WORDS = 8_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -114,8 +116,8 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class WordTable:
     """Rows of values per distinct word, computed once and kept for later batches.
 
-    ``values_of`` takes words and the places of distinct ones among them; it returns a row for each. The table starts
-    anew when it holds ``limit`` words, so its memory is bounded.
+    ``values_of`` takes words and the places of at most ``RUN_WORDS`` distinct ones among them; it returns a row for
+    each. The table starts anew when it holds ``limit`` words, so its memory is bounded.
     """
 
     def __init__(self, values_of: Callable[[Words, np.ndarray], np.ndarray], limit: int = 1_000_000):
@@ -134,11 +136,12 @@ class WordTable:
         if len(new) or self.values is None:
             seen = np.empty(len(keys), dtype=np.int64)
             seen[codes[::-1]] = np.arange(len(codes))[::-1]
-            found = self.values_of(words, seen[new])
-            used = len(self.rows)
-            self._store(found, used)
-            rows[new] = np.arange(used, used + len(new))
-            self.rows.update(zip([keys[i] for i in new], rows[new].tolist(), strict=True))
+            for i in range(0, max(len(new), 1), RUN_WORDS):
+                run = new[i:i + RUN_WORDS]
+                used = len(self.rows)
+                self._store(self.values_of(words, seen[run]), used)
+                rows[run] = np.arange(used, used + len(run))
+                self.rows.update(zip([keys[k] for k in run], rows[run].tolist(), strict=True))
         return self.values, rows[codes]
 
     def _store(self, found: np.ndarray, used: int) -> None:
@@ -156,6 +159,13 @@ def character_grams(words: list[bytes], sizes: tuple[int, ...], buckets: int) ->
     Returns the bucket of every n-gram and ``bounds`` as in :func:`sums`. Bytes that are no UTF-8
     count as replacement characters.
     """
+    runs = [_grams_of_run(words[i:i + RUN_WORDS], sizes, buckets) for i in range(0, len(words), RUN_WORDS)]
+    grams = np.concatenate([np.empty(0, np.int32), *(found for found, _ in runs)])
+    return grams, np.cumsum(np.concatenate([np.zeros(1, np.int64), *(counts for _, counts in runs)]))
+
+
+def _grams_of_run(words: list[bytes], sizes: tuple[int, ...], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all n-grams, word by word, and how many each word has."""
     texts = [f" {w.decode('utf-8', 'replace')} " for w in words]
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     letters = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
@@ -170,11 +180,11 @@ def character_grams(words: list[bytes], sizes: tuple[int, ...], buckets: int) ->
             whole = np.flatnonzero(left[:len(rolled)] >= n)
             found.append(mix(rolled[whole] + np.uint64(n)) % np.uint64(buckets))
             owners.append(owner[whole])
-    if not found or not len(texts):
-        return np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64)
-    owners, found = np.concatenate(owners), np.concatenate(found).astype(np.int64)
-    order = np.argsort(owners, kind="stable")
-    return found[order], np.searchsorted(owners[order], np.arange(len(texts) + 1))
+    if not found:
+        return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+    owners = np.concatenate(owners)
+    return (np.concatenate(found).astype(np.int32)[np.argsort(owners, kind="stable")],
+            np.bincount(owners, minlength=len(texts)))
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import corpus_pipeline
 from orderflow.llm import decontaminate, grammar, language, models, neighbours, ngram_join, packing, quality, reputation, warc
 from orderflow.llm.html_text import main_text
 from orderflow.llm.tokens import TokenizerFile
+from orderflow.llm.words import character_grams
 
 WORDS = [a + b for a in "ba ke li mo nu pra sti wo".split() for b in "ra ten lo mis ga von ek".split()]
 
@@ -255,3 +257,15 @@ def test_long_texts_at_the_limit_of_similarity_are_linked(spark):
                 root = [low if r == high else r for r in root]
     got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(documents(spark, found), size=4, percent=85).collect()}
     assert got == dict(enumerate(root)) and len(set(root)) > 8
+
+
+def test_memory_for_the_grams_of_many_words_stays_near_that_of_the_result():
+    words = [b"%08d" % i for i in range(60_000)]
+    tracemalloc.start()
+    grams, bounds = character_grams(words, (2, 3, 4), 1 << 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(grams) == bounds[-1] == 60_000 * (9 + 8 + 7)
+    assert peak < 20 * len(grams)
+    for i in (0, 7_999, 8_000, 59_999):
+        assert grams[bounds[i]:bounds[i + 1]].tolist() == character_grams(words[i:i + 1], (2, 3, 4), 1 << 16)[0].tolist()
