@@ -42,4 +42,4 @@ def test_a_mean_is_rounded_once(spark):
 
 def test_codes_lose_all_white_space_around_them(spark):
     rows = spark.createDataFrame([("\t AB C\r\n",), (" \t",)], "code string")
-    assert [r[0] for r in rows.select(landing._blank_to_null(F.col("code"))).collect()] == ["AB C", None]
+    assert [r[0] for r in rows.select(landing.blank_to_null(F.col("code"))).collect()] == ["AB C", None]
