@@ -11,8 +11,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from oracle import assert_same, spark_rows
+from orderflow.operators.fulfilment_table import latest_event_summary
 from orderflow.plans import fulfilment as P
 from orderflow.plans import fulfilment_sql, stream_jobs_sql
+from orderflow.plans.model import FulfilmentModel
 from orderflow.sources.schemas import ORDER_EVENTS, ORDER_HEADERS, ORDER_LINES, PICK_HEADERS, TOPIC_MESSAGES
 from orderflow.sources.tables import read_table
 from orderflow.streaming import commerce as SC
@@ -148,6 +150,16 @@ def test_fulfilment_refresh_over_batches(spark, odd, tmp_path):
     assert os.path.isdir(os.path.join(run, "fulfilment_log"))
 
 
+def test_refresh_reads_the_state_of_changed_orders_once(spark, odd):
+    changes = SF.change_stream(*[read_table(spark, odd, name) for name in ("order_headers", "order_lines", "pick_headers")])
+    state = SF.order_state(changes).localCheckpoint()
+    model = FulfilmentModel(spark, odd)
+    rows = SF.refreshed_rows(SF.order_facts(state), model.routes, model.rules, latest_event_summary(model.events))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    assert rows.count() == state.count()
+    assert 0 < rows.filter("present").count() < state.count()
+
+
 def test_revenue_history_is_stamped_after_start(spark, odd, tmp_path):
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
     src = str(tmp_path / "msgs")
