@@ -21,7 +21,7 @@ from orderflow.streaming import commerce as SC
 from orderflow.streaming import event_log as SE
 from orderflow.streaming import fulfilment as SF
 from orderflow.streaming import revenue as SR
-from orderflow.streaming.common import run_available
+from orderflow.streaming.common import read_stream, run_available
 
 
 def split_by_partition(spark, root, name, out, parts=None):
@@ -150,6 +150,17 @@ def test_fulfilment_refresh_over_batches(spark, odd, tmp_path):
     assert os.path.isdir(os.path.join(run, "fulfilment_log"))
 
 
+def test_tables_named_by_a_uri_are_streamed_as_files_and_folders(spark, odd, tmp_path):
+    picks = read_table(spark, odd, "pick_headers")
+    picks.repartition(3).write.parquet(str(tmp_path / "pick_headers.parquet"))
+    for i, root in enumerate([f"file://{odd}", f"file://{tmp_path}"]):
+        out = str(tmp_path / f"out{i}")
+        stream = read_stream(spark, root, "pick_headers", PICK_HEADERS)
+        run_available(stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / f"checkpoint{i}"))
+                      .trigger(availableNow=True).start(out))
+        assert spark.read.parquet(out).count() == picks.count()
+
+
 def test_refresh_reads_the_state_of_changed_orders_once(spark, odd):
     changes = SF.change_stream(*[read_table(spark, odd, name) for name in ("order_headers", "order_lines", "pick_headers")])
     state = SF.order_state(changes).localCheckpoint()
