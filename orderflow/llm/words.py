@@ -43,17 +43,18 @@ class Words:
 
     ``data`` holds the texts' UTF-8 bytes, ``starts`` and ``ends`` each word's bytes in it,
     ``bounds`` the first word of each text and, last, the number of words, ``hashes`` a 64-bit
-    hash per word.
+    hash per word. At ``cuts`` a new word begins without white space.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None):
         inside = ~_SPACE[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
-        cuts = offsets[(offsets > 0) & (offsets < len(data))]
-        first[cuts] = inside[cuts]
-        last[cuts - 1] = inside[cuts - 1]
+        for places in (offsets[(offsets > 0) & (offsets < len(data))], cuts):
+            if places is not None:
+                first[places] = inside[places]
+                last[places - 1] = inside[places - 1]
         self.data, self.offsets = data, offsets
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, offsets)

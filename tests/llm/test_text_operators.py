@@ -1,17 +1,20 @@
 """Corpus operators on small made-up rows, against brute force, round trips and held-out rows."""
 
+import json
 import os
 import random
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderflow.llm import decontaminate, grammar, language, models, neighbours, ngram_join, packing, quality, reputation, warc
 from orderflow.llm.html_text import main_text
-from orderflow.llm.tokens import TokenizerFile
+from orderflow.llm.tokens import TokenizerFile, encoded
 from orderflow.llm.words import character_grams
 
 WORDS = [a + b for a in "ba ke li mo nu pra sti wo".split() for b in "ra ten lo mis ga von ek".split()]
@@ -87,6 +90,30 @@ def test_token_file_round_trip(spark, tokenizer, tmp_path):
     assert [r.start for r in rows] == np.cumsum([0, *map(len, want)])[:-1].tolist()
 
 
+def encoded_ids(tokenizer, found):
+    batch = pa.record_batch({"doc_id": pa.array(range(len(found)), pa.int64()), "text": pa.array(found, pa.string())})
+    return [ids[a:b].tolist() for _, ids, bounds in encoded(iter([batch]), tokenizer) for a, b in pairwise(bounds)]
+
+
+def test_spellings_of_a_word_are_encoded_once(spark):
+    own = TokenizerFile(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), kept_words=1000)
+    found = ["Word word WORD word, Word. word!?"]
+    assert encoded_ids(own, found) == expected_ids(own, found)
+    assert len(own.encoder().table.rows) == len(["word", ",", ".", "!?"])
+
+
+@pytest.mark.parametrize("changes", [{}, {"normalizer": {"type": "NFC"}}])
+def test_words_keep_the_ids_that_the_whole_text_gives(tokenizer, spark, tmp_path, changes):
+    # Made up for the test: accents that join small letters alone, signs in a row, apostrophes and special tokens.
+    odd = ["H\u0331 h\u0331 T\u0308, J\u030c.", "a=\u0338b x…, 'S,'s don't, DON'T! .'s", "3×,4÷. é,É;", "\u212a, Σσς. İi",
+           "★, a★b", "", "A", ","]
+    special = ["x<|startoftext|>Y, <|STARTOFTEXT|>", "Y, <|EndOfText|>."]
+    (tmp_path / "t.json").write_text(json.dumps(json.loads(tokenizer.shared.value) | changes), encoding="utf-8")
+    own = TokenizerFile(spark, tmp_path / "t.json", kept_words=2000)
+    for found in (odd, odd + special, odd):
+        assert encoded_ids(own, found) == expected_ids(own, found)
+
+
 def test_grammar_shrinks_repetition_and_restores_it():
     ids = np.array([5, 6, 7, 5, 6, 9, 9, 9, 1] * 400, dtype=np.uint32)
     symbols, rules = grammar.compress(ids, 100)
